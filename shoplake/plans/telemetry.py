@@ -111,3 +111,80 @@ def late_telemetry_report(spark: SparkSession, base: str) -> DataFrame:
 
 def top_processes(spark: SparkSession, base: str) -> DataFrame:
     return telemetry.top_processes(read_table(spark, base, "process_samples"))
+
+
+# Reference SQL (DuckDB dialect): the rule mapping, then the aggregates over it. NaN is
+# tested through its text, since DuckDB's Parquet statistics can prune NaN rows from a filter.
+STATSD_RULE_MAP_SQL = """
+WITH ev AS (
+    SELECT *, row_number() OVER () AS rid,
+           CASE metric_type WHEN 'c' THEN 'counter' WHEN 'g' THEN 'gauge' WHEN 'ms' THEN 'observer'
+                            WHEN 'h' THEN 'observer' END AS kind
+    FROM statsd_events
+),
+cand AS (
+    SELECT ev.rid, r.priority, r.target, r.label_names, string_split(r.pattern, '.') AS ps, string_split(ev.name, '.') AS ns
+    FROM ev JOIN statsd_rules r ON r.metric_type = ev.kind
+),
+hit AS (
+    SELECT rid, target, label_names, ps, ns, row_number() OVER (PARTITION BY rid ORDER BY priority) AS rk
+    FROM cand
+    WHERE len(ps) = len(ns)
+      AND list_bool_and(list_transform(range(1, len(ps) + 1), lambda i: (ps[i] = '*' AND ns[i] <> '') OR ps[i] = ns[i]))
+),
+labelled AS (
+    SELECT rid, target, label_names,
+           list_filter(list_transform(range(1, len(ps) + 1), lambda i: CASE WHEN ps[i] = '*' THEN ns[i] END), lambda x: x IS NOT NULL) AS vals
+    FROM hit WHERE rk = 1
+)
+SELECT ev.event_id, ev.ts, ev.kind AS metric_type,
+       coalesce(l.target, regexp_replace(ev.name, '[^A-Za-z0-9_]', '_', 'g')) AS name,
+       CASE WHEN l.rid IS NULL THEN '' ELSE array_to_string(list_transform(
+           list_sort(list_transform(range(1, len(l.label_names) + 1), lambda j: {'k': l.label_names[j], 'v': l.vals[j]})),
+           lambda p: p.k || '="' || p.v || '"'), ',') END AS labels,
+       ev.value, ev.sample_rate
+FROM ev LEFT JOIN labelled l ON l.rid = ev.rid
+WHERE ev.kind IS NOT NULL
+"""
+
+COUNTER_TOTALS_SQL = f"""
+SELECT name, labels, sum(value / coalesce(sample_rate, 1.0)) AS total, count(*) AS events
+FROM ({STATSD_RULE_MAP_SQL}) WHERE metric_type = 'counter' AND coalesce(lower(CAST(value AS VARCHAR)), '') <> 'nan'
+GROUP BY name, labels
+"""
+
+GAUGE_LATEST_SQL = f"""
+SELECT name, labels, arg_max_null(value, (ts, event_id)) AS value, max(ts) AS ts, count(*) AS events
+FROM ({STATSD_RULE_MAP_SQL}) WHERE metric_type = 'gauge'
+GROUP BY name, labels
+"""
+
+TIMER_SUMMARY_SQL = f"""
+WITH obs AS (
+    SELECT name, labels, value FROM ({STATSD_RULE_MAP_SQL})
+    WHERE metric_type = 'observer' AND value IS NOT NULL AND coalesce(lower(CAST(value AS VARCHAR)), '') <> 'nan'
+),
+ranked AS (
+    SELECT name, labels, value, row_number() OVER (PARTITION BY name, labels ORDER BY value) AS rn,
+           count(*) OVER (PARTITION BY name, labels) AS n
+    FROM obs
+)
+SELECT name, labels, count(*) AS count, sum(value) AS sum,
+       max(value) FILTER (WHERE rn = ceil(0.5 * n)) AS p50,
+       max(value) FILTER (WHERE rn = ceil(0.9 * n)) AS p90,
+       max(value) FILTER (WHERE rn = ceil(0.99 * n)) AS p99
+FROM ranked GROUP BY name, labels
+"""
+
+TOP_PROCESSES_SQL = """
+WITH once AS (SELECT DISTINCT host, ts, pid, process_name, cpu_pct, memory_bytes FROM process_samples),
+ranked AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY host, ts ORDER BY cpu_pct DESC NULLS LAST, pid, memory_bytes DESC, process_name) AS cpu_rank,
+        row_number() OVER (PARTITION BY host, ts ORDER BY memory_bytes DESC, pid, cpu_pct DESC NULLS LAST, process_name) AS memory_rank
+    FROM once
+)
+SELECT host, ts, pid, process_name, cpu_pct, memory_bytes, CAST(cpu_rank AS INTEGER) AS cpu_rank,
+       CAST(memory_rank AS INTEGER) AS memory_rank
+FROM ranked WHERE cpu_rank <= 5 OR memory_rank <= 5
+"""
