@@ -57,9 +57,23 @@ def shared_dir(spark: SparkSession) -> str:
 
 def source_tag(path: str) -> str:
     """Short stable tag of an input location, so runs over different inputs never share state."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    located = path if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(located.rstrip("/").encode()).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, source: str, *parts: str) -> str:
     """Folder for one job's output over one input location."""
     return "/".join([shared_dir(spark), "jobs", source_tag(source), *parts])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before CPU-heavy per-row work.
+
+    A small input that lands in fewer partitions than the cluster has cores is
+    round-robin repartitioned; a large multi-file input already has enough partitions
+    and is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.context import read_table
+from shoplake.context import read_table, spread
 from shoplake.operators import exposition, statsd, telemetry
 
 DEFAULT_EXPECTED_HOST = "af-node-01"
@@ -12,7 +12,7 @@ DEFAULT_EXPECTED_HOST = "af-node-01"
 
 def _mapped(spark: SparkSession, base: str) -> DataFrame:
     rules = statsd.load_rules(read_table(spark, base, "statsd_rules"))
-    return statsd.map_events(read_table(spark, base, "statsd_events"), rules)
+    return statsd.map_events(spread(read_table(spark, base, "statsd_events")), rules)
 
 
 def statsd_rule_map(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +45,7 @@ def unmatched_statsd_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return exposition.scrape_lines(read_table(spark, base, "metric_scrapes"))
+    return exposition.scrape_lines(spread(read_table(spark, base, "metric_scrapes")))
 
 
 def scrape_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +74,7 @@ def task_outcomes_latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _scanned(spark: SparkSession, base: str) -> DataFrame:
-    return telemetry.json_topic_scan(read_table(spark, base, "telemetry_messages"))
+    return telemetry.json_topic_scan(spread(read_table(spark, base, "telemetry_messages")))
 
 
 def json_topic_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -52,7 +52,7 @@ def counter_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
     passes it, so events up to six hours late still count.
     """
     out = job_dir(spark, base, "counter_rate_per_minute")
-    mapped = statsd.map_events(_stream(spark, base, "statsd_events"), _rules(spark, base))
+    mapped = statsd.map_events_per_row(_stream(spark, base, "statsd_events"), _rules(spark, base))
     counters = mapped.where((F.col("metric_type") == "counter") & ~F.isnan("value"))
     windowed = (
         counters.withWatermark("ts", STATSD_LATENESS)
@@ -76,7 +76,7 @@ def counter_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
 def gauge_latest_stream(spark: SparkSession, base: str) -> DataFrame:
     """Latest value of each gauge series, kept as per-series state across micro-batches."""
     out = job_dir(spark, base, "gauge_latest_stream")
-    mapped = statsd.map_events(_stream(spark, base, "statsd_events"), _rules(spark, base))
+    mapped = statsd.map_events_per_row(_stream(spark, base, "statsd_events"), _rules(spark, base))
     latest = statsd.gauge_latest(mapped)
     _run(start_changelog(latest, f"{out}/changelog", f"{out}/checkpoint"))
     schema = T.StructType(

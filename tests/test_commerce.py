@@ -138,3 +138,13 @@ def test_quantiles_and_distinct(spark):
     assert q.orders == 1000
     for value, p in [(q.p50, 0.5), (q.p90, 0.9), (q.p99, 0.99)]:
         assert abs(float(value) - p * 1000) <= 10
+
+
+def test_bridge_with_one_or_two_products_never_divides_by_zero(spark):
+    orders = spark.createDataFrame([(f"o{i}",) for i in range(200)], "order_id string").repartition(4)
+    for n in (1, 2, 3):
+        products = spark.createDataFrame([(f"p{i}",) for i in range(n)], "product_id string")
+        rows = star.order_product_bridge(orders, products).collect()
+        per_order = Counter(r.order_id for r in rows)
+        assert len(per_order) == 200 and max(per_order.values()) <= n
+        assert len(set(rows)) == len(rows)
