@@ -39,20 +39,25 @@ def product_dim(products: DataFrame) -> DataFrame:
     return products.select("product_id", "name", "category", "price")
 
 
-def draw_distinct_positions(seed: int, key, n) -> list:
-    """Three distinct uniform positions in [0, n) for ``key`` (draws whose range is empty give null).
+def with_distinct_positions(df: DataFrame, seed: int, key: str, n: str) -> DataFrame:
+    """Add ``_picks``: three distinct uniform positions in [0, n) per row (null where n is too small).
 
     The second draw skips the first position and the third skips both, so the picks are
-    distinct without rejection loops.
+    distinct without rejection loops. Each step is its own projection, so every draw is
+    computed once and later steps refer to it by column.
     """
-    i1 = F.when(n >= 1, draw(seed, "p1", n, key))
-    r2 = draw(seed, "p2", n - 1, key)
-    i2 = F.when(n >= 2, F.when(r2 >= i1, r2 + 1).otherwise(r2))
-    r3 = draw(seed, "p3", n - 2, key)
-    lo, hi = F.least(i1, i2), F.greatest(i1, i2)
-    step = F.when(r3 >= lo, r3 + 1).otherwise(r3)
-    i3 = F.when(n >= 3, F.when(step >= hi, step + 1).otherwise(step))
-    return [i1, i2, i3]
+    k, size = F.col(key), F.col(n)
+    out = df.withColumn("_i1", F.when(size >= 1, draw(seed, "p1", size, k)))
+    out = out.withColumn("_r2", draw(seed, "p2", size - 1, k)).withColumn(
+        "_i2", F.when(size >= 2, F.when(F.col("_r2") >= F.col("_i1"), F.col("_r2") + 1).otherwise(F.col("_r2")))
+    )
+    out = out.withColumn("_r3", draw(seed, "p3", size - 2, k)).withColumn(
+        "_s3", F.when(F.col("_r3") >= F.least("_i1", "_i2"), F.col("_r3") + 1).otherwise(F.col("_r3"))
+    )
+    out = out.withColumn(
+        "_i3", F.when(size >= 3, F.when(F.col("_s3") >= F.greatest("_i1", "_i2"), F.col("_s3") + 1).otherwise(F.col("_s3")))
+    )
+    return out.withColumn("_picks", F.array("_i1", "_i2", "_i3")).drop("_i1", "_r2", "_i2", "_r3", "_s3", "_i3")
 
 
 def order_product_bridge(paid: DataFrame, products: DataFrame, seed: int = 42) -> DataFrame:
@@ -65,14 +70,13 @@ def order_product_bridge(paid: DataFrame, products: DataFrame, seed: int = 42) -
     product_ids = products.where(F.col("product_id").isNotNull()).select("product_id").distinct()
     indexed = index_rows(product_ids, "product_id")
     # The product count is a scalar subquery, evaluated once.
-    n = product_ids.agg(F.count(F.lit(1))).scalar()
-    with_n = paid.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn("n", n)
-    n = F.col("n")
-    k = F.least(draw(seed, "k", 3, F.col("order_id")) + 1, n)
-    picks = F.array(*draw_distinct_positions(seed, F.col("order_id"), n))
-    chosen = with_n.select(
-        "order_id", F.explode(F.slice(picks, 1, F.greatest(k, F.lit(1)))).alias("position")
-    ).where((n >= 1) & F.col("position").isNotNull())
+    total = product_ids.agg(F.count(F.lit(1))).scalar()
+    orders = paid.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn("n", total)
+    orders = orders.withColumn("_k", F.least(draw(seed, "k", 3, F.col("order_id")) + 1, F.col("n")))
+    picked = with_distinct_positions(orders, seed, "order_id", "n")
+    chosen = picked.where(F.col("n") >= 1).select(
+        "order_id", F.explode(F.slice(F.col("_picks"), 1, F.greatest(F.col("_k"), F.lit(1)))).alias("position")
+    )
     return chosen.join(indexed, "position", "inner").select("order_id", "product_id")
 
 
