@@ -45,11 +45,13 @@ def load_table(
     qualified = f"`{database}`.`{table}`"
     version = f"{location_root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
     try:
-        rows = source.count()
         new_version = source
         if mode == "append" and _table_exists(spark, qualified):
             new_version = spark.table(qualified).unionByName(source)
         new_version.write.mode("errorifexists").parquet(version)
+        # Counted from the written files (Parquet footers), not by recomputing the source.
+        written = spark.read.parquet(version).count()
+        rows = written - (spark.table(qualified).count() if mode == "append" and _table_exists(spark, qualified) else 0)
         if _table_exists(spark, qualified):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{version}'")
             spark.sql(f"REFRESH TABLE {qualified}")

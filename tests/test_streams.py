@@ -71,3 +71,15 @@ def test_statsd_streams_equal_batch(spark, scratch_dir):
     batch = statsd.counter_totals(statsd.map_events(spark.read.parquet(f"{scratch_dir}/statsd_events.parquet"),
                                                     statsd.load_rules(spark.read.parquet(f"{scratch_dir}/statsd_rules.parquet"))))
     assert batch.first().events == total
+
+
+def test_rate_limited_ingest_caps_batches_and_matches(spark, scratch_dir):
+    path = f"{scratch_dir}/topic_messages.parquet"
+    orders = [(f"o{i}", "c", "2024-01-01", float(i)) for i in range(23)]
+    envelope(spark, orders).withColumn("partition", (F.col("offset") % 2).cast("int")).write.parquet(path)
+    report = sorted(staging.rate_limited_ingest(spark, scratch_dir, cap=4).collect())
+    assert report == sorted(staging.stream_ingest(spark, scratch_dir).collect())
+    spool = spark.read.parquet(f"{staging.job_dir(spark, scratch_dir, 'rate_limited_4')}/spool/orders_topic")
+    per_file = spool.groupBy(F.input_file_name()).agg(F.count(F.lit(1)).alias("n"), F.countDistinct("partition").alias("p"))
+    assert per_file.where("n > 4 or p > 1").count() == 0
+    assert sorted(staging.rate_limited_ingest(spark, scratch_dir, cap=4).collect()) == report
