@@ -188,3 +188,67 @@ SELECT host, ts, pid, process_name, cpu_pct, memory_bytes, CAST(cpu_rank AS INTE
        CAST(memory_rank AS INTEGER) AS memory_rank
 FROM ranked WHERE cpu_rank <= 5 OR memory_rank <= 5
 """
+
+UNMATCHED_STATSD_NAMES_SQL = """
+WITH typed AS (
+    SELECT name, metric_type, count(*) AS events,
+           CASE metric_type WHEN 'c' THEN 'counter' WHEN 'g' THEN 'gauge' WHEN 'ms' THEN 'observer'
+                            WHEN 'h' THEN 'observer' END AS kind
+    FROM statsd_events GROUP BY name, metric_type
+),
+matched AS (
+    SELECT DISTINCT t.name, t.metric_type
+    FROM typed t JOIN statsd_rules r ON r.metric_type = t.kind
+    WHERE len(string_split(r.pattern, '.')) = len(string_split(t.name, '.'))
+      AND list_bool_and(list_transform(range(1, len(string_split(r.pattern, '.')) + 1), lambda i:
+          (string_split(r.pattern, '.')[i] = '*' AND string_split(t.name, '.')[i] <> '')
+          OR string_split(r.pattern, '.')[i] = string_split(t.name, '.')[i]))
+)
+SELECT t.name, t.metric_type, t.events,
+       CASE WHEN t.kind IS NOT NULL THEN regexp_replace(t.name, '[^A-Za-z0-9_]', '_', 'g') END AS exported_name
+FROM typed t ANTI JOIN matched m ON m.name = t.name AND m.metric_type = t.metric_type
+"""
+
+STATSD_EXPOSITION_SQL = f"""
+SELECT name AS sample_name, labels, 'counter' AS kind, total AS value FROM ({COUNTER_TOTALS_SQL})
+UNION ALL
+SELECT name, labels, 'gauge', value FROM ({GAUGE_LATEST_SQL})
+UNION ALL
+SELECT name || '_sum', labels, 'observer', sum(value) FROM ({STATSD_RULE_MAP_SQL})
+WHERE metric_type = 'observer' AND value IS NOT NULL AND coalesce(lower(CAST(value AS VARCHAR)), '') <> 'nan'
+GROUP BY name, labels
+UNION ALL
+SELECT name || '_count', labels, 'observer', CAST(count(*) AS DOUBLE) FROM ({STATSD_RULE_MAP_SQL})
+WHERE metric_type = 'observer' AND value IS NOT NULL AND coalesce(lower(CAST(value AS VARCHAR)), '') <> 'nan'
+GROUP BY name, labels
+"""
+
+COUNTER_RATE_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', ts) AS window_start, name, labels,
+       sum(value / coalesce(sample_rate, 1.0)) AS increments, count(*) AS events
+FROM ({STATSD_RULE_MAP_SQL})
+WHERE metric_type = 'counter' AND coalesce(lower(CAST(value AS VARCHAR)), '') <> 'nan'
+GROUP BY ALL
+"""
+
+DEDUP_STATSD_EVENTS_SQL = """
+SELECT DISTINCT event_id, ts, name, metric_type, value, sample_rate FROM statsd_events
+"""
+
+DEDUP_TELEMETRY_STREAM_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM telemetry_messages
+"""
+
+SCRAPE_LINES_SQL = """
+WITH parts AS (SELECT scrape_id, ts, string_split(body, chr(10)) AS p FROM metric_scrapes),
+numbered AS (
+    SELECT scrape_id, ts, len(p) AS n, unnest(range(1, len(p) + 1)) AS line_no, unnest(p) AS raw FROM parts
+),
+lines AS (
+    SELECT scrape_id, ts, line_no, n, raw,
+           CASE WHEN ends_with(raw, chr(13)) THEN raw[1:len(raw) - 1] ELSE raw END AS line
+    FROM numbered
+)
+SELECT scrape_id, ts, CAST(line_no AS INTEGER) AS line_no, line FROM lines
+WHERE NOT (line_no = n AND raw = '') AND regexp_matches(line, '[^ \\t\\n\\r\\f\\v]') AND NOT starts_with(line, '#')
+"""
