@@ -252,3 +252,83 @@ lines AS (
 SELECT scrape_id, ts, CAST(line_no AS INTEGER) AS line_no, line FROM lines
 WHERE NOT (line_no = n AND raw = '') AND regexp_matches(line, '[^ \\t\\n\\r\\f\\v]') AND NOT starts_with(line, '#')
 """
+
+# Documents with their merged top-level fields: the field's source is the inner `message` object
+# when it carries that key, else the outer document.
+_TELEMETRY_FIELDS_SQL = """
+WITH v AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS doc FROM telemetry_messages),
+m AS (SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS ok FROM v),
+x AS (
+    SELECT *,
+           coalesce(ok AND json_exists(doc, '$.message'), false) AS has_msg,
+           CASE WHEN json_type(doc, '$.message') = 'VARCHAR' THEN json_extract_string(doc, '$.message') END AS msg
+    FROM m
+),
+y AS (SELECT *, CASE WHEN json_valid(msg) THEN msg END AS msg_doc FROM x),
+z AS (SELECT *, CASE WHEN json_type(msg_doc) = 'OBJECT' THEN msg_doc END AS inner_doc FROM y),
+f AS (
+    SELECT *,
+        CASE WHEN coalesce(json_exists(inner_doc, '$."@timestamp"'), false) THEN inner_doc ELSE doc END AS ts_src,
+        CASE WHEN coalesce(json_exists(inner_doc, '$.host'), false) THEN inner_doc ELSE doc END AS host_src,
+        CASE WHEN coalesce(json_exists(inner_doc, '$.metricset'), false) THEN inner_doc ELSE doc END AS set_src,
+        CASE WHEN coalesce(json_exists(inner_doc, '$.system'), false) THEN inner_doc ELSE doc END AS sys_src
+    FROM z
+)
+SELECT topic, "partition", "offset", "timestamp" AS arrival_ts, ok AS doc_ok, value,
+       has_msg AND inner_doc IS NULL AS message_error,
+       CASE WHEN json_type(ts_src, '$."@timestamp"') = 'VARCHAR'
+            THEN TRY_CAST(json_extract_string(ts_src, '$."@timestamp"') AS TIMESTAMPTZ) END AS event_ts,
+       CASE WHEN json_type(host_src, '$.host.name') = 'VARCHAR' THEN json_extract_string(host_src, '$.host.name') END AS host,
+       CASE WHEN json_type(set_src, '$.metricset.name') = 'VARCHAR' THEN json_extract_string(set_src, '$.metricset.name') END AS metricset,
+       CASE WHEN json_type(sys_src, '$.system.cpu.total.pct') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'INTEGER')
+            THEN CAST(json_extract(sys_src, '$.system.cpu.total.pct') AS DOUBLE) END AS cpu_pct
+FROM f
+"""
+
+JSON_TOPIC_SCAN_SQL = """
+SELECT topic, "partition", "offset", "timestamp" AS arrival_ts, ok AS doc_ok,
+       CASE WHEN ok AND json_type(value, '$."@timestamp"') = 'VARCHAR'
+            THEN TRY_CAST(json_extract_string(value, '$."@timestamp"') AS TIMESTAMPTZ) END AS event_ts,
+       CASE WHEN ok AND json_type(value, '$."@metadata".beat') = 'VARCHAR' THEN json_extract_string(value, '$."@metadata".beat') END AS beat,
+       CASE WHEN ok AND json_type(value, '$.host.name') = 'VARCHAR' THEN json_extract_string(value, '$.host.name') END AS host,
+       CASE WHEN ok AND json_type(value, '$.metricset.name') = 'VARCHAR' THEN json_extract_string(value, '$.metricset.name') END AS metricset
+FROM (
+    SELECT topic, "partition", "offset", "timestamp", doc AS value, coalesce(json_type(doc) = 'OBJECT', false) AS ok
+    FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS doc FROM telemetry_messages)
+)
+"""
+
+LATE_TELEMETRY_REPORT_SQL = f"""
+WITH once AS (
+    SELECT DISTINCT topic, "partition", "offset", arrival_ts, event_ts
+    FROM ({_TELEMETRY_FIELDS_SQL}) WHERE doc_ok AND event_ts IS NOT NULL
+),
+late AS (SELECT *, epoch(arrival_ts) - epoch(event_ts) AS delay FROM once)
+SELECT topic, CAST(arrival_ts AS DATE) AS arrival_day, count(*) AS late_docs, CAST(floor(max(delay)) AS BIGINT) AS max_delay_s
+FROM late WHERE delay > 600 GROUP BY ALL
+"""
+
+INDEX_DAILY_COUNTS_SQL = f"""
+WITH rows AS (
+    SELECT topic, "partition", "offset",
+           CASE WHEN doc_ok THEN host END AS host,
+           CASE WHEN doc_ok THEN message_error ELSE true END AS message_error,
+           CASE WHEN doc_ok THEN coalesce(event_ts, arrival_ts) ELSE arrival_ts END AS index_time
+    FROM ({_TELEMETRY_FIELDS_SQL})
+)
+SELECT CASE topic WHEN 'statsd-metrics' THEN 'statsd-metrics' WHEN 'airflow-system-metrics' THEN 'airflow-metrics'
+                  WHEN 'kafka-system-metrics' THEN 'kafka-metrics' END || '-' || strftime(index_time, '%Y.%m.%d') AS index_name,
+       count(*) AS docs, count(DISTINCT (topic, "partition", "offset")) AS distinct_docs, count(DISTINCT host) AS hosts,
+       count(*) FILTER (WHERE message_error) AS flagged
+FROM rows GROUP BY 1
+"""
+
+HOST_CPU_PER_MINUTE_SQL = f"""
+SELECT host, date_trunc('minute', event_ts) AS window_start, count(*) AS samples, avg(cpu_pct) AS avg_pct,
+       max(cpu_pct) AS max_pct
+FROM (
+    SELECT DISTINCT topic, "partition", "offset", host, event_ts, cpu_pct FROM ({_TELEMETRY_FIELDS_SQL})
+    WHERE doc_ok AND metricset = 'cpu' AND event_ts IS NOT NULL AND host IS NOT NULL AND cpu_pct IS NOT NULL
+)
+GROUP BY ALL
+"""
