@@ -32,27 +32,32 @@ def _is_empty(name: str, kind: str) -> Column:
     return c.isNull()
 
 
-def drop_empty_and_repeats(staged: DataFrame, entity: str) -> DataFrame:
-    """Drop all-null rows, then collapse exact repeats (nulls compare equal)."""
+def drop_empty_and_repeats(staged: DataFrame, entity: str, collapse_repeats: bool = True) -> DataFrame:
+    """Drop all-null rows, then collapse exact repeats (nulls compare equal).
+
+    ``collapse_repeats=False`` skips the collapse (a shuffle) for callers that take
+    distinct rows of their own later, which subsumes it.
+    """
     fields = ENTITY_FIELDS[entity]
     all_null = reduce(lambda a, b: a & b, [_is_empty(n, k) for n, k in fields])
-    return staged.select(*staged_columns(entity)).where(~all_null).dropDuplicates()
+    rows = staged.select(*staged_columns(entity)).where(~all_null)
+    return rows.dropDuplicates() if collapse_repeats else rows
 
 
-def clean_customers(staged: DataFrame) -> DataFrame:
-    rows = drop_empty_and_repeats(staged, "customers")
+def clean_customers(staged: DataFrame, collapse_repeats: bool = True) -> DataFrame:
+    rows = drop_empty_and_repeats(staged, "customers", collapse_repeats)
     return rows.select(
         "customer_id", "name", "email", "phone", "address", conform_date(F.col("signup_date")).alias("signup_date")
     )
 
 
-def clean_products(staged: DataFrame) -> DataFrame:
-    rows = drop_empty_and_repeats(staged, "products")
+def clean_products(staged: DataFrame, collapse_repeats: bool = True) -> DataFrame:
+    rows = drop_empty_and_repeats(staged, "products", collapse_repeats)
     return rows.select("product_id", "name", "category", money(F.col("price")).alias("price"))
 
 
-def clean_orders(staged: DataFrame) -> DataFrame:
-    rows = drop_empty_and_repeats(staged, "orders")
+def clean_orders(staged: DataFrame, collapse_repeats: bool = True) -> DataFrame:
+    rows = drop_empty_and_repeats(staged, "orders", collapse_repeats)
     order_date = conform_date(F.col("order_date"))
     return rows.select(
         "order_id",
@@ -63,8 +68,8 @@ def clean_orders(staged: DataFrame) -> DataFrame:
     )
 
 
-def clean_payments(staged: DataFrame) -> DataFrame:
-    rows = drop_empty_and_repeats(staged, "payments")
+def clean_payments(staged: DataFrame, collapse_repeats: bool = True) -> DataFrame:
+    rows = drop_empty_and_repeats(staged, "payments", collapse_repeats)
     payment_date = conform_date(F.col("payment_date"))
     return rows.select(
         "payment_id",

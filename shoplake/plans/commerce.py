@@ -33,8 +33,8 @@ def staged(spark: SparkSession, base: str, entity: str) -> DataFrame:
     return decoded(spark, base, entity).select(*staged_columns(entity))
 
 
-def cleaned(spark: SparkSession, base: str, entity: str) -> DataFrame:
-    return cleaning.CLEANERS[entity](staged(spark, base, entity))
+def cleaned(spark: SparkSession, base: str, entity: str, collapse_repeats: bool = True) -> DataFrame:
+    return cleaning.CLEANERS[entity](staged(spark, base, entity), collapse_repeats=collapse_repeats)
 
 
 def clean_customers(spark: SparkSession, base: str) -> DataFrame:
@@ -53,8 +53,12 @@ def clean_payments(spark: SparkSession, base: str) -> DataFrame:
     return cleaned(spark, base, "payments")
 
 
-def _orders_payments(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    return cleaned(spark, base, "orders"), cleaned(spark, base, "payments")
+def _orders_payments(spark: SparkSession, base: str, collapse_repeats: bool = True) -> tuple[DataFrame, DataFrame]:
+    return cleaned(spark, base, "orders", collapse_repeats), cleaned(spark, base, "payments", collapse_repeats)
+
+
+# These reports take distinct (order, payment) pairs themselves, which subsumes collapsing
+# replayed rows during cleaning, so they skip that shuffle.
 
 
 def paid_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -84,11 +88,11 @@ def orders_fact(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
 
 
 def revenue_by_quarter_method(spark: SparkSession, base: str) -> DataFrame:
-    return reports.revenue_by_quarter_method(*_orders_payments(spark, base))
+    return reports.revenue_by_quarter_method(*_orders_payments(spark, base, collapse_repeats=False))
 
 
 def top_customers_by_spend(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_customers_by_spend(*_orders_payments(spark, base))
+    return reports.top_customers_by_spend(*_orders_payments(spark, base, collapse_repeats=False))
 
 
 def customer_order_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -96,7 +100,7 @@ def customer_order_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payment_lag_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return reports.payment_lag_distribution(*_orders_payments(spark, base))
+    return reports.payment_lag_distribution(*_orders_payments(spark, base, collapse_repeats=False))
 
 
 def unpaid_orders(spark: SparkSession, base: str) -> DataFrame:

@@ -200,3 +200,17 @@ def test_clean_orders_against_python(spark, data_dir, folder):
         for r in commerce.clean_orders(spark, f"{data_dir}/{folder}").collect()
     )
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pair_reports_do_not_need_the_repeat_collapse(spark, data_dir, folder):
+    from shoplake.operators import reports
+
+    base = f"{data_dir}/{folder}"
+    for report in (reports.revenue_by_quarter_method, reports.top_customers_by_spend, reports.payment_lag_distribution):
+        collapsed = report(commerce.cleaned(spark, base, "orders"), commerce.cleaned(spark, base, "payments"))
+        direct = report(
+            commerce.cleaned(spark, base, "orders", collapse_repeats=False),
+            commerce.cleaned(spark, base, "payments", collapse_repeats=False),
+        )
+        assert Counter(collapsed.collect()) == Counter(direct.collect())
