@@ -81,3 +81,15 @@ def encode_rows(rows: DataFrame, entity: str, schema_id: int = 1, keep: list[str
     )
     body = functools.partial(avro_codec.encode_batches, fields=fields, schema_id=schema_id, keep=keep)
     return source.mapInArrow(body, out_schema)
+
+
+def json_messages(docs: DataFrame, topic: str, document: Column | str) -> DataFrame:
+    """Messages carrying one JSON document each as UTF-8 bytes, with a null key.
+
+    ``document`` is a struct or map column (written with ``to_json``) or the name of a
+    column that already holds JSON text.
+    """
+    text = F.col(document) if isinstance(document, str) else F.to_json(document)
+    return docs.select(
+        F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), F.encode(text, "UTF-8").alias("value")
+    )
