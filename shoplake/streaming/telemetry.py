@@ -48,47 +48,72 @@ def _run(query) -> None:
 def counter_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
     """Scaled counter increments per one-minute event-time window and series.
 
-    State is kept per open window until the watermark (latest ts minus six hours)
-    passes it, so events up to six hours late still count.
+    The stream aggregates per (minute, raw StatsD name): no regular expression runs per
+    event, and state is kept per open window until the watermark (latest ts minus six
+    hours) passes it, so events up to six hours late still count. Names are then mapped
+    to series once per compacted row, and raw names of the same series are added up.
     """
     out = job_dir(spark, base, "counter_rate_per_minute")
-    mapped = statsd.map_events_per_row(_stream(spark, base, "statsd_events"), _rules(spark, base))
-    counters = mapped.where((F.col("metric_type") == "counter") & ~F.isnan("value"))
+    events = _stream(spark, base, "statsd_events")
+    counters = events.where((F.col("metric_type") == "c") & ~F.isnan("value"))
     windowed = (
         counters.withWatermark("ts", STATSD_LATENESS)
-        .groupBy(F.window("ts", "1 minute").alias("w"), "name", "labels")
+        .groupBy(F.window("ts", "1 minute").alias("w"), "name")
         .agg(F.sum(statsd.scaled_increment()).alias("increments"), F.count(F.lit(1)).alias("events"))
-        .select(F.col("w.start").alias("window_start"), "name", "labels", "increments", "events")
+        .select(F.col("w.start").alias("window_start"), "name", "increments", "events")
     )
     _run(start_changelog(windowed, f"{out}/changelog", f"{out}/checkpoint"))
     schema = T.StructType(
         [
             T.StructField("window_start", T.TimestampType()),
             T.StructField("name", T.StringType()),
-            T.StructField("labels", T.StringType()),
             T.StructField("increments", T.DoubleType()),
             T.StructField("events", T.LongType()),
         ]
     )
-    return latest_per_key(read_changelog(spark, f"{out}/changelog", schema), ["window_start", "name", "labels"])
+    per_name = latest_per_key(read_changelog(spark, f"{out}/changelog", schema), ["window_start", "name"])
+    mapped = statsd.map_names(per_name.withColumn("metric_type", F.lit("c")), _rules(spark, base))
+    return mapped.groupBy("window_start", F.col("_name").alias("name"), F.col("_labels").alias("labels")).agg(
+        F.sum("increments").alias("increments"), F.sum("events").cast("long").alias("events")
+    )
 
 
 def gauge_latest_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Latest value of each gauge series, kept as per-series state across micro-batches."""
+    """Latest value of each gauge series, kept as state per raw StatsD name across micro-batches.
+
+    A late event with an older ts never replaces a newer value. Raw names are mapped to
+    series once per compacted row; the latest of a series' raw names wins.
+    """
     out = job_dir(spark, base, "gauge_latest_stream")
-    mapped = statsd.map_events_per_row(_stream(spark, base, "statsd_events"), _rules(spark, base))
-    latest = statsd.gauge_latest(mapped)
+    events = _stream(spark, base, "statsd_events").where(F.col("metric_type") == "g")
+    latest = events.groupBy("name").agg(
+        F.max_by(F.struct("value", "ts", "event_id"), F.struct("ts", "event_id")).alias("latest"),
+        F.count(F.lit(1)).alias("events"),
+    )
     _run(start_changelog(latest, f"{out}/changelog", f"{out}/checkpoint"))
     schema = T.StructType(
         [
             T.StructField("name", T.StringType()),
-            T.StructField("labels", T.StringType()),
-            T.StructField("value", T.DoubleType()),
-            T.StructField("ts", T.TimestampType()),
+            T.StructField(
+                "latest",
+                T.StructType(
+                    [
+                        T.StructField("value", T.DoubleType()),
+                        T.StructField("ts", T.TimestampType()),
+                        T.StructField("event_id", T.LongType()),
+                    ]
+                ),
+            ),
             T.StructField("events", T.LongType()),
         ]
     )
-    return latest_per_key(read_changelog(spark, f"{out}/changelog", schema), ["name", "labels"])
+    per_name = latest_per_key(read_changelog(spark, f"{out}/changelog", schema), ["name"])
+    mapped = statsd.map_names(per_name.withColumn("metric_type", F.lit("g")), _rules(spark, base))
+    series = mapped.groupBy(F.col("_name").alias("name"), F.col("_labels").alias("labels")).agg(
+        F.max_by("latest", F.struct(F.col("latest.ts"), F.col("latest.event_id"))).alias("_l"),
+        F.sum("events").cast("long").alias("events"),
+    )
+    return series.select("name", "labels", "_l.value", "_l.ts", "events")
 
 
 def dedup_statsd_events(spark: SparkSession, base: str) -> DataFrame:
