@@ -73,7 +73,11 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin repartitioned; a large multi-file input already has enough partitions
     and is returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as it is
+        return df
+    if partitions * 2 <= cores:
         return df.repartition(cores)
     return df

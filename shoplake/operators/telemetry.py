@@ -192,7 +192,8 @@ def host_cpu_percentiles_approx(samples: DataFrame, accuracy: int = 1000) -> Dat
 
 def late_report(expanded: DataFrame, limit_seconds: int = 600) -> DataFrame:
     """Documents that arrived more than ``limit_seconds`` after their event, per topic and arrival day."""
-    once = expanded.where(F.col("event_ts").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
+    keyed = expanded.select("topic", "partition", "offset", "arrival_ts", "event_ts")
+    once = keyed.where(F.col("event_ts").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
     delay = (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000)
     late = once.withColumn("_delay", delay).where(F.col("_delay") > limit_seconds)
     day = F.to_date(F.to_utc_timestamp("arrival_ts", F.current_timezone())).alias("arrival_day")
