@@ -214,3 +214,57 @@ def test_pair_reports_do_not_need_the_repeat_collapse(spark, data_dir, folder):
             commerce.cleaned(spark, base, "payments", collapse_repeats=False),
         )
         assert Counter(collapsed.collect()) == Counter(direct.collect())
+
+
+def decoded_topic(data_dir, folder, entity):
+    for m in rows(data_dir, folder, "topic_messages"):
+        if m["topic"] == TOPIC_OF[entity]:
+            record, reason = avro_codec.classify_message(m["value"], ENTITY_FIELDS[entity])
+            yield m, record, reason
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_and_replays_against_python(spark, data_dir, folder):
+    expected = Counter()
+    for entity in ENTITY_FIELDS:
+        for m, _, reason in decoded_topic(data_dir, folder, entity):
+            if reason is not None:
+                expected[(m["topic"], m["partition"], m["offset"], reason)] += 1
+    base = f"{data_dir}/{folder}"
+    got = Counter(tuple(r) for r in commerce.decode_quarantine(spark, base).collect())
+    assert got == expected
+    copies, first = Counter(), {}
+    for m, record, _ in decoded_topic(data_dir, folder, "orders"):
+        if record is not None:
+            key = tuple(record)
+            copies[key] += 1
+            ts = m["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+            first[key] = min(first.get(key, ts), ts)
+    got = {
+        (r.order_id, r.customer_id, (r.order_date.member0, None if r.order_date.member1 is None else
+                                     (r.order_date.member1 - dt.date(1970, 1, 1)).days), r.total_amount): (r.copies, r.first_offset_ts)
+        for r in commerce.staging_dedup_orders(spark, base).collect()
+    }
+    assert got == {k: (copies[k], first[k]) for k in copies}
+
+
+def conform(union):
+    text, days = union
+    return (dt.date(1970, 1, 1) + dt.timedelta(days=days)) if days is not None else iso_date(text)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_other_cleaned_tables_against_python(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    staged = {e: {tuple(r) for _, r, _ in decoded_topic(data_dir, folder, e) if r is not None} for e in ENTITY_FIELDS}
+    customers = Counter((c[0], c[1], c[2], c[3], c[4], conform(c[5])) for c in staged["customers"])
+    assert Counter(tuple(r) for r in commerce.clean_customers(spark, base).collect()) == customers
+    products = Counter((p[0], p[1], p[2], money(p[3])) for p in staged["products"])
+    assert Counter(tuple(r) for r in commerce.clean_products(spark, base).collect()) == products
+    payments = Counter()
+    for p in staged["payments"]:
+        if p[0] is None and p[1] is None and p[2] == (None, None) and p[3] is None and p[4] is None:
+            continue  # a record of null branches only is an empty row
+        day = conform(p[2])
+        payments[(p[0], p[1], day, day.strftime("%Y%m%d") if day else None, money(p[3]), p[4])] += 1
+    assert Counter(tuple(r) for r in commerce.clean_payments(spark, base).collect()) == payments
