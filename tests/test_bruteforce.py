@@ -268,3 +268,76 @@ def test_other_cleaned_tables_against_python(spark, data_dir, folder):
         day = conform(p[2])
         payments[(p[0], p[1], day, day.strftime("%Y%m%d") if day else None, money(p[3]), p[4])] += 1
     assert Counter(tuple(r) for r in commerce.clean_payments(spark, base).collect()) == payments
+
+
+def as_float32(x):
+    import struct
+
+    return None if x is None else struct.unpack("<f", struct.pack("<f", x))[0]
+
+
+def test_publish_round_trip(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from shoplake.functions.messages import decode_messages
+    from shoplake.plans import landing
+    from shoplake.sources import landed
+
+    base = f"{data_dir}/sf0.01"
+    g = landed.common_latest_generation(spark, base).first().generation
+    messages = landing.publish_latest(spark, base)
+    assert messages.where(F.col("key").isNotNull()).count() == 0
+    required = {"customers": ["customer_id"], "products": ["product_id", "name"], "orders": ["total_amount"], "payments": []}
+    for entity, fields in ENTITY_FIELDS.items():
+        src = landed.generation_rows(spark, base, entity, g).collect()
+        expected = Counter()
+        for r in src:
+            if any(r[c] is None for c in required[entity]):
+                continue
+            values = []
+            for name, kind in fields:
+                v = r[name]
+                if kind == "date_union":
+                    values.append((v, None))
+                elif kind in ("float", "opt_float"):
+                    values.append(as_float32(v))
+                else:
+                    values.append(v)
+            expected[tuple(values)] += 1
+        own = messages.where(F.col("topic") == TOPIC_OF[entity])
+        back = decode_messages(own, entity).collect()
+        assert all(r.decode_error is None for r in back)
+        got = Counter(
+            tuple((x.member0, x.member1) if kind == "date_union" else x for x, (_, kind) in zip(r[:-1], fields))
+            for r in back
+        )
+        assert got == expected, entity
+
+
+def test_land_generation_laws(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from shoplake.context import job_dir
+    from shoplake.operators import synth
+    from shoplake.plans import landing
+    from shoplake.sources import landed
+
+    base = f"{data_dir}/sf0.01"
+    report = {r.entity: r for r in landing.land_generation(spark, base, nc=50, np=20, no=300).collect()}
+    n = landed.next_generation_number(spark, base).first().next_generation
+    assert {r.generation for r in report.values()} == {n}
+    assert (report["customers"].row_count, report["products"].row_count, report["orders"].row_count,
+            report["payments"].row_count) == (50, 20, 300, 300)
+    landing_dir = job_dir(spark, base, "landing")
+    read = {e: landed.read_csv_generations(spark, landing_dir, e).where(
+        landed.generation_of(F.col("source_file")) == n) for e in ENTITY_FIELDS}
+    assert read["orders"].join(read["customers"], "customer_id", "left_anti").count() == 0
+    assert read["payments"].join(read["orders"], "order_id", "left_anti").count() == 0
+    pay = read["payments"].join(read["orders"].select("order_id", "order_date", "total_amount"), "order_id")
+    assert pay.where(F.col("amount") != F.col("total_amount")).count() == 0
+    lag = pay.select(F.datediff(F.to_date("payment_date"), F.to_date("order_date")).alias("d")).distinct().collect()
+    assert {r.d for r in lag} <= {0, 1, 2}
+    assert {r.category for r in read["products"].select("category").distinct().collect()} <= set(synth.CATEGORIES)
+    assert {r.payment_method for r in read["payments"].select("payment_method").distinct().collect()} <= set(synth.PAYMENT_METHODS)
+    old_ids = landed.landed(spark, base, "orders").select("order_id")
+    assert read["orders"].join(old_ids, "order_id", "left_semi").count() == 0
