@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.context import job_dir, require_columns
@@ -65,6 +66,19 @@ def build_star(
     return tables, paid
 
 
+def dates_dim(spark: SparkSession, base: str) -> DataFrame:
+    """The calendar dimension over the days the cleaned orders and payments span.
+
+    Only the two bounds (one aggregate row) reach the driver; the spine is generated by Spark.
+    """
+    orders = cleaned(spark, base, "orders").select(F.col("order_date").alias("d"))
+    payments = cleaned(spark, base, "payments").select(F.col("payment_date").alias("d"))
+    bounds = orders.unionByName(payments).agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    if bounds["lo"] is None:
+        return calendar(spark, "2010-01-01", "2010-01-01").where(F.lit(False))
+    return calendar(spark, bounds["lo"], bounds["hi"])
+
+
 def store_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     """Write each table as Parquet under ``root``, replacing earlier output."""
     paths = {}
