@@ -341,3 +341,14 @@ def test_land_generation_laws(spark, data_dir):
     assert {r.payment_method for r in read["payments"].select("payment_method").distinct().collect()} <= set(synth.PAYMENT_METHODS)
     old_ids = landed.landed(spark, base, "orders").select("order_id")
     assert read["orders"].join(old_ids, "order_id", "left_semi").count() == 0
+
+
+def test_publish_generation_sends_and_reports(spark, data_dir, scratch_dir):
+    from shoplake.plans import landing
+
+    base = f"{data_dir}/sf0.01"
+    report = {r.topic: (r.sent, r.rejected) for r in landing.publish_generation(spark, base, transport=scratch_dir).collect()}
+    sent = Counter(r.topic for r in spark.read.parquet(scratch_dir).select("topic").collect())
+    assert {t: v[0] for t, v in report.items()} == dict(sent)
+    assert sum(v[0] for v in report.values()) == landing.publish_latest(spark, base).count()
+    assert all(v[1] >= 0 for v in report.values())
