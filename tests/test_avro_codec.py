@@ -10,7 +10,7 @@ from shoplake.schemas import ENTITY_FIELDS, ENVELOPE
 ORDERS = ENTITY_FIELDS["orders"]
 HEADER = bytes.fromhex("0000000001")
 
-# Hand-assembled order payloads and what they decode to.
+# Hand-assembled order payloads (made up for the test) and what they decode to.
 FIXED = [
     ("02046f31020463310214323032342d30322d323985eb9f41", ["o1", "c1", ("2024-02-29", None), 19.99]),
     ("02046f3200048cb50200002041", ["o2", None, (None, 19782), 10.0]),
@@ -25,6 +25,7 @@ def test_decode_fixed_bytes(payload, expected):
     assert record[3] == pytest.approx(expected[3], rel=1e-6)
 
 
+# Deliberately corrupted messages, made up for the test.
 @pytest.mark.parametrize(
     "value, reason",
     [
@@ -69,6 +70,7 @@ def test_round_trip_through_spark(spark):
 
 
 def test_corrupt_rows_decode_to_nulls(spark):
+    # Made-up messages: null, too short, truncated, and one valid record.
     values = [None, b"\x00", HEADER + bytes.fromhex("02046f"), HEADER + bytes.fromhex(FIXED[0][0])]
     df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "value binary, n int")
     out = decode_messages(df, "orders", keep=["n"]).orderBy("n").collect()

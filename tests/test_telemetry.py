@@ -8,6 +8,7 @@ SCHEMA = "topic string, partition int, offset long, timestamp timestamp, value s
 
 
 def doc(**extra):
+    """A made-up host-metric document for the test."""
     base = {"@timestamp": "2024-12-30T23:59:59Z", "@metadata": {"beat": "metricbeat"}, "host": {"name": "h1"},
             "metricset": {"name": "cpu"}, "system": {"cpu": {"total": {"pct": 0.5}}}}
     base.update(extra)
@@ -19,6 +20,7 @@ def messages(spark, rows):
 
 
 def test_scan_and_expand(spark):
+    # Made-up documents, some deliberately malformed.
     rows = [
         ("airflow-system-metrics", 0, 1, T0, doc()),
         ("airflow-system-metrics", 0, 2, T0, doc(message=json.dumps({"host": {"name": "inner"}, "extra": 1}))),
