@@ -110,3 +110,47 @@ def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
     others = [c for c in changelog.columns if c not in keys and c != "batch_id"]
     newest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))
     return newest.select(*keys, *[F.col("_row")[c].alias(c) for c in others])
+
+
+COMPACT_EVERY = 20
+
+
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_compacted"
+
+
+def _max_batch(df: DataFrame) -> int | None:
+    return df.agg(F.max("batch_id")).first()[0]
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest row per key of a changelog: its newest compacted snapshot plus only the
+    batch folders written after it (pruned by ``batch_id``)."""
+    snaps = read_changelog(spark, _snapshots(path), schema)
+    through = _max_batch(snaps)
+    changes = read_changelog(spark, path, schema)
+    if through is None:
+        return latest_per_key(changes, keys)
+    newest_snapshot = snaps.where(F.col("batch_id") == through)
+    return latest_per_key(newest_snapshot.unionByName(changes.where(F.col("batch_id") > through)), keys)
+
+
+def compact_changelog(
+    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], every: int = COMPACT_EVERY
+) -> int | None:
+    """Write a compacted snapshot once ``every`` batches have accumulated since the last one.
+
+    The snapshot holds the newest row per key through batch N and lands in its own
+    ``batch_id=N`` folder beside the changelog; nothing is deleted, later reads just skip
+    the batches it covers. Returns N when a snapshot was written.
+    """
+    through = _max_batch(read_changelog(spark, _snapshots(path), schema))
+    last = _max_batch(read_changelog(spark, path, schema))
+    if last is None or (through is not None and last - through < every) or (through is None and last + 1 < every):
+        return None
+    latest = read_latest(spark, path, schema, keys)
+    try:
+        latest.write.mode("errorifexists").parquet(f"{_snapshots(path)}/batch_id={last}")
+    except AnalysisException:
+        return None  # another run compacted through the same batch
+    return last

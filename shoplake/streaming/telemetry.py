@@ -16,8 +16,9 @@ from shoplake.context import job_dir, read_table
 from shoplake.operators import exposition, statsd, telemetry
 from shoplake.streaming.sinks import (
     await_all,
-    latest_per_key,
+    compact_changelog,
     read_changelog,
+    read_latest,
     start_changelog,
     start_parquet_append,
     table_stream,
@@ -71,7 +72,8 @@ def counter_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
             T.StructField("events", T.LongType()),
         ]
     )
-    per_name = latest_per_key(read_changelog(spark, f"{out}/changelog", schema), ["window_start", "name"])
+    compact_changelog(spark, f"{out}/changelog", schema, ["window_start", "name"])
+    per_name = read_latest(spark, f"{out}/changelog", schema, ["window_start", "name"])
     mapped = statsd.map_names(per_name.withColumn("metric_type", F.lit("c")), _rules(spark, base))
     return mapped.groupBy("window_start", F.col("_name").alias("name"), F.col("_labels").alias("labels")).agg(
         F.sum("increments").alias("increments"), F.sum("events").cast("long").alias("events")
@@ -107,7 +109,8 @@ def gauge_latest_stream(spark: SparkSession, base: str) -> DataFrame:
             T.StructField("events", T.LongType()),
         ]
     )
-    per_name = latest_per_key(read_changelog(spark, f"{out}/changelog", schema), ["name"])
+    compact_changelog(spark, f"{out}/changelog", schema, ["name"])
+    per_name = read_latest(spark, f"{out}/changelog", schema, ["name"])
     mapped = statsd.map_names(per_name.withColumn("metric_type", F.lit("g")), _rules(spark, base))
     series = mapped.groupBy(F.col("_name").alias("name"), F.col("_labels").alias("labels")).agg(
         F.max_by("latest", F.struct(F.col("latest.ts"), F.col("latest.event_id"))).alias("_l"),

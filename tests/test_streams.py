@@ -83,3 +83,26 @@ def test_rate_limited_ingest_caps_batches_and_matches(spark, scratch_dir):
     per_file = spool.groupBy(F.input_file_name()).agg(F.count(F.lit(1)).alias("n"), F.countDistinct("partition").alias("p"))
     assert per_file.where("n > 4 or p > 1").count() == 0
     assert sorted(staging.rate_limited_ingest(spark, scratch_dir, cap=4).collect()) == report
+
+
+def test_changelog_compaction_keeps_the_newest_rows(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from shoplake.streaming.sinks import compact_changelog, latest_per_key, read_changelog, read_latest
+
+    path = f"{scratch_dir}/changelog"
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+
+    def write_batch(batch_id, rows):
+        spark.createDataFrame(rows, schema).write.parquet(f"{path}/batch_id={batch_id}")
+
+    for b in range(5):
+        write_batch(b, [("a", b), (f"only{b}", b)] + ([("b", 10 * b)] if b % 2 == 0 else []))
+    assert compact_changelog(spark, path, schema, ["k"], every=10) is None
+    assert compact_changelog(spark, path, schema, ["k"], every=3) == 4
+    assert compact_changelog(spark, path, schema, ["k"], every=3) is None
+    write_batch(5, [("a", 50)])
+    write_batch(6, [("c", 60)])
+    expected = sorted(latest_per_key(read_changelog(spark, path, schema), ["k"]).collect())
+    assert sorted(read_latest(spark, path, schema, ["k"]).collect()) == expected
+    assert dict((r.k, r.v) for r in expected)["a"] == 50 and dict((r.k, r.v) for r in expected)["b"] == 40
