@@ -123,24 +123,30 @@ def _max_batch(df: DataFrame) -> int | None:
     return df.agg(F.max("batch_id")).first()[0]
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest row per key of a changelog: its newest compacted snapshot plus only the
-    batch folders written after it (pruned by ``batch_id``)."""
+def read_compacted(spark: SparkSession, path: str, schema: T.StructType, merge) -> DataFrame:
+    """Merged rows of a changelog: ``merge`` over its newest compacted snapshot plus only the
+    batch folders written after it (pruned by ``batch_id``). ``merge`` maps rows with a
+    ``batch_id`` column to rows of ``schema``."""
     snaps = read_changelog(spark, _snapshots(path), schema)
     through = _max_batch(snaps)
     changes = read_changelog(spark, path, schema)
     if through is None:
-        return latest_per_key(changes, keys)
+        return merge(changes)
     newest_snapshot = snaps.where(F.col("batch_id") == through)
-    return latest_per_key(newest_snapshot.unionByName(changes.where(F.col("batch_id") > through)), keys)
+    return merge(newest_snapshot.unionByName(changes.where(F.col("batch_id") > through)))
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest row per key of an update-mode changelog (see ``read_compacted``)."""
+    return read_compacted(spark, path, schema, lambda rows: latest_per_key(rows, keys))
 
 
 def compact_changelog(
-    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], every: int = COMPACT_EVERY
+    spark: SparkSession, path: str, schema: T.StructType, merge, every: int = COMPACT_EVERY
 ) -> int | None:
     """Write a compacted snapshot once ``every`` batches have accumulated since the last one.
 
-    The snapshot holds the newest row per key through batch N and lands in its own
+    The snapshot holds ``merge`` of everything through batch N and lands in its own
     ``batch_id=N`` folder beside the changelog; nothing is deleted, later reads just skip
     the batches it covers. Returns N when a snapshot was written.
     """
@@ -148,9 +154,14 @@ def compact_changelog(
     last = _max_batch(read_changelog(spark, path, schema))
     if last is None or (through is not None and last - through < every) or (through is None and last + 1 < every):
         return None
-    latest = read_latest(spark, path, schema, keys)
+    merged = read_compacted(spark, path, schema, merge)
     try:
-        latest.write.mode("errorifexists").parquet(f"{_snapshots(path)}/batch_id={last}")
+        merged.write.mode("errorifexists").parquet(f"{_snapshots(path)}/batch_id={last}")
     except AnalysisException:
         return None  # another run compacted through the same batch
     return last
+
+
+def latest_merge(keys: list[str]):
+    """Merge for update-mode changelogs: the newest row per key."""
+    return lambda rows: latest_per_key(rows, keys)

@@ -17,7 +17,9 @@ from shoplake.operators import exposition, statsd, telemetry
 from shoplake.streaming.sinks import (
     await_all,
     compact_changelog,
+    latest_merge,
     read_changelog,
+    read_compacted,
     read_latest,
     start_changelog,
     start_parquet_append,
@@ -72,7 +74,7 @@ def counter_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
             T.StructField("events", T.LongType()),
         ]
     )
-    compact_changelog(spark, f"{out}/changelog", schema, ["window_start", "name"])
+    compact_changelog(spark, f"{out}/changelog", schema, latest_merge(["window_start", "name"]))
     per_name = read_latest(spark, f"{out}/changelog", schema, ["window_start", "name"])
     mapped = statsd.map_names(per_name.withColumn("metric_type", F.lit("c")), _rules(spark, base))
     return mapped.groupBy("window_start", F.col("_name").alias("name"), F.col("_labels").alias("labels")).agg(
@@ -109,7 +111,7 @@ def gauge_latest_stream(spark: SparkSession, base: str) -> DataFrame:
             T.StructField("events", T.LongType()),
         ]
     )
-    compact_changelog(spark, f"{out}/changelog", schema, ["name"])
+    compact_changelog(spark, f"{out}/changelog", schema, latest_merge(["name"]))
     per_name = read_latest(spark, f"{out}/changelog", schema, ["name"])
     mapped = statsd.map_names(per_name.withColumn("metric_type", F.lit("g")), _rules(spark, base))
     series = mapped.groupBy(F.col("_name").alias("name"), F.col("_labels").alias("labels")).agg(
@@ -201,12 +203,15 @@ def host_cpu_per_minute(spark: SparkSession, base: str) -> DataFrame:
             T.StructField("max_pct", T.DoubleType()),
         ]
     )
-    partials = read_changelog(spark, f"{out}/partials", schema)
-    merged = partials.groupBy("host", "window_start").agg(
-        F.sum("samples").alias("samples"), F.sum("pct_sum").alias("_sum"), F.max("max_pct").alias("max_pct")
-    )
+    def merge_partials(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("host", "window_start").agg(
+            F.sum("samples").cast("long").alias("samples"), F.sum("pct_sum").alias("pct_sum"), F.max("max_pct").alias("max_pct")
+        )
+
+    compact_changelog(spark, f"{out}/partials", schema, merge_partials)
+    merged = read_compacted(spark, f"{out}/partials", schema, merge_partials)
     return merged.select(
-        "host", "window_start", F.col("samples").cast("long"), (F.col("_sum") / F.col("samples")).alias("avg_pct"), "max_pct"
+        "host", "window_start", "samples", (F.col("pct_sum") / F.col("samples")).alias("avg_pct"), "max_pct"
     )
 
 

@@ -88,7 +88,7 @@ def test_rate_limited_ingest_caps_batches_and_matches(spark, scratch_dir):
 def test_changelog_compaction_keeps_the_newest_rows(spark, scratch_dir):
     from pyspark.sql import types as T
 
-    from shoplake.streaming.sinks import compact_changelog, latest_per_key, read_changelog, read_latest
+    from shoplake.streaming.sinks import compact_changelog, latest_merge, latest_per_key, read_changelog, read_latest
 
     path = f"{scratch_dir}/changelog"
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
@@ -98,11 +98,31 @@ def test_changelog_compaction_keeps_the_newest_rows(spark, scratch_dir):
 
     for b in range(5):
         write_batch(b, [("a", b), (f"only{b}", b)] + ([("b", 10 * b)] if b % 2 == 0 else []))
-    assert compact_changelog(spark, path, schema, ["k"], every=10) is None
-    assert compact_changelog(spark, path, schema, ["k"], every=3) == 4
-    assert compact_changelog(spark, path, schema, ["k"], every=3) is None
+    assert compact_changelog(spark, path, schema, latest_merge(["k"]), every=10) is None
+    assert compact_changelog(spark, path, schema, latest_merge(["k"]), every=3) == 4
+    assert compact_changelog(spark, path, schema, latest_merge(["k"]), every=3) is None
     write_batch(5, [("a", 50)])
     write_batch(6, [("c", 60)])
     expected = sorted(latest_per_key(read_changelog(spark, path, schema), ["k"]).collect())
     assert sorted(read_latest(spark, path, schema, ["k"]).collect()) == expected
     assert dict((r.k, r.v) for r in expected)["a"] == 50 and dict((r.k, r.v) for r in expected)["b"] == 40
+
+
+def test_partial_sum_compaction(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from shoplake.streaming.sinks import compact_changelog, read_compacted
+
+    path = f"{scratch_dir}/partials"
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("hi", T.DoubleType())])
+
+    def merge(rows):
+        return rows.groupBy("k").agg(F.sum("n").cast("long").alias("n"), F.max("hi").alias("hi"))
+
+    for b in range(6):
+        spark.createDataFrame([("a", 1, float(b)), ("b", 2, 1.0)], schema).write.parquet(f"{path}/batch_id={b}")
+        if b == 3:
+            assert compact_changelog(spark, path, schema, merge, every=2) == 3
+    got = {r.k: (r.n, r.hi) for r in read_compacted(spark, path, schema, merge).collect()}
+    assert got == {"a": (6, 5.0), "b": (12, 1.0)}
