@@ -54,3 +54,9 @@ def test_bridge_gathers_only_bounded_rows(spark, data_dir, capsys):
     # Only bucket sizes (one row per bucket) and partial counts (one row per task) meet in one partition.
     for inputs in gathered:
         assert inputs.startswith("Input [2]: [_bucket") or inputs.startswith("Input [1]: [count"), inputs
+
+
+def test_top_processes_shuffles_once(spark, data_dir, capsys):
+    text = plan_text(telemetry.top_processes(spark, f"{data_dir}/sf0.001"), capsys)
+    # One clustering by (host, ts) serves the deduplication and both rankings.
+    assert text.count("Arguments: hashpartitioning") == 1
