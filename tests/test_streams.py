@@ -126,3 +126,17 @@ def test_partial_sum_compaction(spark, scratch_dir):
             assert compact_changelog(spark, path, schema, merge, every=2) == 3
     got = {r.k: (r.n, r.hi) for r in read_compacted(spark, path, schema, merge).collect()}
     assert got == {"a": (6, 5.0), "b": (12, 1.0)}
+
+
+def test_a_failing_stream_surfaces(spark, scratch_dir):
+    import os
+
+    import pytest
+
+    envelope(spark, [("o1", "c1", "2024-01-01", 5.0)]).write.parquet(f"{scratch_dir}/topic_messages.parquet")
+    tables, _ = staging.staging_paths(spark, scratch_dir)
+    os.makedirs(tables, exist_ok=True)
+    with open(f"{tables}/orders", "w") as blocker:  # a file where the orders staging folder must go
+        blocker.write("not a folder")
+    with pytest.raises(Exception):
+        staging.stream_ingest(spark, scratch_dir)
