@@ -140,3 +140,13 @@ def test_a_failing_stream_surfaces(spark, scratch_dir):
         blocker.write("not a folder")
     with pytest.raises(Exception):
         staging.stream_ingest(spark, scratch_dir)
+
+
+def test_publish_then_stage_from_topic_folders(spark, data_dir, scratch_dir):
+    from shoplake.plans import landing
+
+    sent = {r.topic: r.sent for r in landing.publish_generation(spark, f"{data_dir}/sf0.001", transport=scratch_dir).collect()}
+    staged = {r.topic: (r.staged_rows, r.corrupt_rows) for r in staging.stage_transport(spark, scratch_dir).collect()}
+    assert staged == {t: (n, 0) for t, n in sent.items()}
+    # A restart adds nothing.
+    assert {r.topic: r.staged_rows for r in staging.stage_transport(spark, scratch_dir).collect()} == sent
