@@ -179,25 +179,28 @@ def order_total_quantiles_approx(orders: DataFrame, accuracy: int = 1000) -> Dat
     )
 
 
-def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Paid revenue and orders by product category, from the fact table and product dimension.
+def revenue_by_category(fact: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
+    """Paid revenue and orders by product category, from the fact table and the dimensions.
 
-    The fact repeats an order's total on each of its products, so the total is split
-    evenly over the order's product rows within each payment: each (order, payment)
-    then adds up to its total exactly once across categories. A product id that occurs
-    with several categories counts under each of them.
+    The fact carries the order total on every product row, so it cannot be summed. Each
+    payment's amount (from the payment dimension) is split evenly over the distinct
+    products of its order; a product counts under one category (the smallest of the
+    names it appears with). Categories then add up exactly to the amount paid.
     """
+    lines = fact.select("order_id", "payment_id", "product_id").distinct()
     per_payment = Window.partitionBy("order_id", "payment_id")
-    shares = fact.withColumn("_rows", F.count(F.lit(1)).over(per_payment)).withColumn(
-        "_share", F.col("total_amount").cast("decimal(18,6)") / F.col("_rows")
+    counted = lines.withColumn("_products", F.count(F.lit(1)).over(per_payment))
+    amounts = payments.groupBy("payment_id").agg(F.max("amount").alias("_amount"))
+    categories = products.groupBy("product_id").agg(F.min("category").alias("category"))
+    shares = counted.join(amounts, "payment_id", "inner").withColumn(
+        "_share", F.col("_amount").cast("decimal(18,6)") / F.col("_products")
     )
-    categories = products.select("product_id", "category").distinct()
     return (
         shares.join(categories, "product_id", "left")
         .groupBy("category")
         .agg(
             F.count_distinct("order_id").alias("orders"),
-            F.count(F.lit(1)).alias("fact_rows"),
+            F.count(F.lit(1)).alias("order_lines"),
             F.round(F.sum("_share"), 2).cast(TOTAL).alias("revenue"),
         )
     )

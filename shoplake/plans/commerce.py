@@ -128,7 +128,9 @@ def order_total_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
-    return reports.revenue_by_category(orders_fact(spark, base, seed=seed), cleaned(spark, base, "products"))
+    return reports.revenue_by_category(
+        orders_fact(spark, base, seed=seed), cleaned(spark, base, "products"), payment_dim(spark, base)
+    )
 
 
 def unframe(spark: SparkSession, base: str) -> DataFrame:

@@ -148,3 +148,20 @@ def test_bridge_with_one_or_two_products_never_divides_by_zero(spark):
         per_order = Counter(r.order_id for r in rows)
         assert len(per_order) == 200 and max(per_order.values()) <= n
         assert len(set(rows)) == len(rows)
+
+
+def test_revenue_by_category_adds_up_to_payments(spark):
+    fact = spark.createDataFrame(
+        [("o1", "c", "p1", "20240101", Decimal("30.00"), "x"), ("o1", "c", "p1", "20240101", Decimal("30.00"), "y"),
+         ("o1", "c", "p2", "20240101", Decimal("30.00"), "x"), ("o1", "c", "p2", "20240101", Decimal("30.00"), "y"),
+         ("o2", "c", "p3", "20240101", Decimal("5.00"), "z")],
+        "order_id string, customer_id string, payment_id string, order_date_id string, total_amount decimal(12,2), product_id string",
+    )
+    products = spark.createDataFrame([("x", "n", "Toys", None), ("x", "n", "toys", None), ("y", "n", "Books", None)],
+                                     "product_id string, name string, category string, price decimal(12,2)")
+    payments = spark.createDataFrame([("p1", None, Decimal("10.00"), "PayPal"), ("p2", None, Decimal("20.00"), "PayPal"),
+                                      ("p3", None, Decimal("5.00"), "PayPal")],
+                                     "payment_id string, payment_date_id string, amount decimal(12,2), payment_method string")
+    got = {r.category: r.revenue for r in reports.revenue_by_category(fact, products, payments).collect()}
+    assert got == {"Toys": Decimal("15.00"), "Books": Decimal("15.00"), None: Decimal("5.00")}
+    assert sum(got.values()) == Decimal("35.00")
