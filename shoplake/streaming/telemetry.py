@@ -8,11 +8,12 @@ newest row per key. Deduplication keeps state only within its watermark.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.context import job_dir, read_table
+from shoplake.context import job_dir, read_table, spread
 from shoplake.operators import exposition, statsd, telemetry
 from shoplake.streaming.sinks import (
     await_all,
@@ -225,16 +226,21 @@ def metric_snapshot_stream(spark: SparkSession, base: str, trigger: dict | None
     scrapes = _stream(spark, base, "metric_scrapes")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        lines = exposition.scrape_lines(batch)
+        # The batch feeds both the parsed lines and the list of scrapes: read it once.
+        pages = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = exposition.scrape_lines(pages)
         by_name = exposition.metrics_by_name(exposition.metric_samples(lines))
-        snaps = exposition.snapshots(batch, by_name)
+        snaps = exposition.snapshots(pages, by_name)
         messages = snaps.select(
             "scrape_id",
             F.lit(SNAPSHOT_TOPIC).alias("topic"),
             F.lit(None).cast("binary").alias("key"),
             F.col("snapshot").alias("value"),
         )
-        messages.write.mode("overwrite").parquet(f"{out}/messages/batch_id={batch_id}")
+        try:
+            messages.write.mode("overwrite").parquet(f"{out}/messages/batch_id={batch_id}")
+        finally:
+            pages.unpersist()
 
     query = (
         scrapes.writeStream.foreachBatch(publish)
