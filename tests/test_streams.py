@@ -150,3 +150,18 @@ def test_publish_then_stage_from_topic_folders(spark, data_dir, scratch_dir):
     assert staged == {t: (n, 0) for t, n in sent.items()}
     # A restart adds nothing.
     assert {r.topic: r.staged_rows for r in staging.stage_transport(spark, scratch_dir).collect()} == sent
+
+
+def test_snapshot_stream_equals_batch_snapshots(spark, data_dir):
+    import json
+
+    from shoplake.plans import telemetry
+
+    base = f"{data_dir}/sf0.01"
+    batch = {r.scrape_id: json.loads(r.snapshot) for r in telemetry.metric_snapshot_json(spark, base).collect()}
+    messages = streams.metric_snapshot_stream(spark, base, trigger={"availableNow": True}).collect()
+    assert len(messages) == len(batch)
+    assert all(m.topic == "statsd-metrics" and m.key is None for m in messages)
+    assert {m.scrape_id: json.loads(m.value) for m in messages} == batch
+    again = streams.metric_snapshot_stream(spark, base, trigger={"availableNow": True}).count()
+    assert again == len(batch)  # a restart resends nothing
