@@ -99,9 +99,15 @@ def allowed(name: Column, prefixes: list[str]) -> Column:
 
 
 def metric_samples(lines: DataFrame, prefixes: list[str] = ALLOWED_PREFIXES) -> DataFrame:
-    """Allowlisted samples: scrape_id, ts, line_no, name, labels, value."""
-    samples = all_samples(lines)
-    return samples.where(allowed(F.col("name"), prefixes))
+    """Allowlisted samples: scrape_id, ts, line_no, name, labels, value.
+
+    A name starts with a prefix exactly when its line does (prefixes hold no '{' or white
+    space), so other lines are dropped before the regular expressions run; lines that
+    start with white space take the full parse, and the name is checked again after it.
+    """
+    line = F.col("line")
+    candidates = lines.where(allowed(line, prefixes) | line.rlike(r"^\s"))
+    return all_samples(candidates).where(allowed(F.col("name"), prefixes))
 
 
 def scrape_rejects(lines: DataFrame) -> DataFrame:
