@@ -332,3 +332,39 @@ FROM (
 )
 GROUP BY ALL
 """
+
+METRIC_SAMPLES_SQL = f"""
+WITH lines AS ({SCRAPE_LINES_SQL}),
+parsed AS (
+    SELECT scrape_id, ts, line_no,
+           regexp_extract(line, '^\\s*([^{{\\s]+)(\\{{((?:[^"}}]|"(?:[^"\\\\]|\\\\.)*")*)\\}})?\\s+(\\S+)', 1) AS name,
+           regexp_extract(line, '^\\s*([^{{\\s]+)(\\{{((?:[^"}}]|"(?:[^"\\\\]|\\\\.)*")*)\\}})?\\s+(\\S+)', 3) AS label_text,
+           regexp_extract(line, '^\\s*([^{{\\s]+)(\\{{((?:[^"}}]|"(?:[^"\\\\]|\\\\.)*")*)\\}})?\\s+(\\S+)', 4) AS token
+    FROM lines
+    WHERE regexp_matches(line, '^\\s*([^{{\\s]+)(\\{{((?:[^"}}]|"(?:[^"\\\\]|\\\\.)*")*)\\}})?\\s+(\\S+)')
+),
+labelled AS (
+    SELECT *,
+           regexp_extract_all(label_text, '([^=,{{}}\\s"]+)\\s*=\\s*"((?:[^"\\\\]|\\\\.)*)"', 1) AS ks,
+           regexp_extract_all(label_text, '([^=,{{}}\\s"]+)\\s*=\\s*"((?:[^"\\\\]|\\\\.)*)"', 2) AS vs
+    FROM parsed
+    WHERE {" OR ".join(f"starts_with(name, '{p}')" for p in exposition.ALLOWED_PREFIXES)}
+)
+SELECT scrape_id, ts, CAST(line_no AS INTEGER) AS line_no, name,
+       map_from_entries(list_filter(
+           list_transform(range(1, len(ks) + 1), lambda i: {{'k': ks[i], 'v': vs[i], 'last': NOT list_contains(ks[i + 1:], ks[i])}}),
+           lambda e: e.last).list_transform(lambda e: {{'key': e.k, 'value': e.v}})) AS labels,
+       CASE WHEN regexp_full_match(token, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST(token AS DOUBLE)
+            WHEN regexp_full_match(token, '[+-]?(?i:inf(inity)?)') THEN
+                 CASE WHEN starts_with(token, '-') THEN '-infinity'::DOUBLE ELSE 'infinity'::DOUBLE END
+            ELSE 0.0 END AS value
+FROM labelled
+"""
+
+TASK_OUTCOMES_LATEST_SQL = f"""
+SELECT labels['airflow_id'] AS airflow_id, labels['dag_id'] AS dag_id, labels['task_id'] AS task_id,
+       labels['state'] AS state,
+       arg_max_null(value, (ts, scrape_id, line_no)) AS value, max(ts) AS ts
+FROM ({METRIC_SAMPLES_SQL}) WHERE name = 'af_agg_ti_finish'
+GROUP BY ALL
+"""
