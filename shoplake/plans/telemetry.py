@@ -368,3 +368,10 @@ SELECT labels['airflow_id'] AS airflow_id, labels['dag_id'] AS dag_id, labels['t
 FROM ({METRIC_SAMPLES_SQL}) WHERE name = 'af_agg_ti_finish'
 GROUP BY ALL
 """
+
+METRICS_BY_NAME_SQL = f"""
+SELECT scrape_id, name, CAST(min(line_no) AS INTEGER) AS first_line_no,
+       list({{'labels': labels, 'value': value}} ORDER BY line_no) AS samples
+FROM ({METRIC_SAMPLES_SQL})
+GROUP BY scrape_id, name
+"""
