@@ -1,7 +1,7 @@
 """Streaming jobs over StatsD events, metrics pages and JSON telemetry topics.
 
 Each job is a checkpointed query. Windowed and per-series aggregations run in update
-mode with state bounded by a watermark where the contract allows one; their rows land
+mode, with state bounded by a watermark where lateness has a limit; their rows land
 in a per-batch changelog (a retried batch replaces its own folder) and readers take the
 newest row per key. Deduplication keeps state only within its watermark.
 """
