@@ -60,3 +60,14 @@ def test_top_processes_shuffles_once(spark, data_dir, capsys):
     text = plan_text(telemetry.top_processes(spark, f"{data_dir}/sf0.001"), capsys)
     # One clustering by (host, ts) serves the deduplication and both rankings.
     assert text.count("Arguments: hashpartitioning") == 1
+
+
+def test_spread_only_touches_small_inputs(spark, capsys):
+    from shoplake.context import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    large = spark.range(0, 1000, 1, cores * 4)
+    assert "RoundRobinPartitioning" in plan_text(spread(small), capsys)
+    assert "RoundRobinPartitioning" not in plan_text(spread(large), capsys)
+    assert spread(large) is large
