@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.skew import split_hot_join
+
 TOTAL = "decimal(18,2)"
 
 
@@ -148,7 +150,9 @@ def orders_before_signup(orders: DataFrame, customers: DataFrame) -> DataFrame:
     c = customers.select("customer_id", "signup_date").where(
         F.col("customer_id").isNotNull() & F.col("signup_date").isNotNull()
     )
-    return o.join(c, "customer_id", "inner").where(F.col("order_date") < F.col("signup_date")).select(
+    # One customer can own a large share of all orders: its rows are split over salts.
+    joined = split_hot_join(o, c, "customer_id")
+    return joined.where(F.col("order_date") < F.col("signup_date")).select(
         "order_id", "customer_id", "order_date", "signup_date"
     )
 

@@ -352,3 +352,17 @@ def test_publish_generation_sends_and_reports(spark, data_dir, scratch_dir):
     assert {t: v[0] for t, v in report.items()} == dict(sent)
     assert sum(v[0] for v in report.values()) == landing.publish_latest(spark, base).count()
     assert all(v[1] >= 0 for v in report.values())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_orders_before_signup_equals_plain_join(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+
+    from shoplake.operators import reports
+
+    base = f"{data_dir}/{folder}"
+    orders, customers = commerce.cleaned(spark, base, "orders"), commerce.cleaned(spark, base, "customers")
+    plain = orders.join(customers.select("customer_id", "signup_date"), "customer_id").where(
+        F.col("order_date") < F.col("signup_date")
+    ).select("order_id", "customer_id", "order_date", "signup_date")
+    assert Counter(reports.orders_before_signup(orders, customers).collect()) == Counter(plain.collect())
