@@ -69,9 +69,9 @@ def order_product_bridge(paid: DataFrame, products: DataFrame, seed: int = 42) -
     """
     product_ids = products.where(F.col("product_id").isNotNull()).select("product_id").distinct()
     indexed = index_rows(product_ids, "product_id")
-    # The product count is a scalar subquery, evaluated once.
-    total = product_ids.agg(F.count(F.lit(1))).scalar()
-    orders = paid.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn("n", total)
+    # The product count is one number: it is computed first and enters the plan as a literal.
+    total = product_ids.count()
+    orders = paid.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn("n", F.lit(total))
     orders = orders.withColumn("_k", F.least(draw(seed, "k", 3, F.col("order_id")) + 1, F.col("n")))
     picked = with_distinct_positions(orders, seed, "order_id", "n")
     chosen = picked.where(F.col("n") >= 1).select(
