@@ -23,11 +23,12 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 ASCII_SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 
-def lowered_words_table(separators: bytes) -> np.ndarray:
-    """For each byte its lower-case form (A-Z only), or 0 if that form separates words."""
+def words_table(separators: bytes, lower: bool = True) -> np.ndarray:
+    """For each byte its value within words, in lower case for A-Z if asked for, or 0 if it separates words."""
     table = np.arange(256, dtype=np.uint8)
-    table[65:91] += 32
+    table[65:91] += 32 * lower
     table[np.isin(table, np.frombuffer(separators, np.uint8))] = 0
+    table[0] = 0 if 0 in separators else 0xFF  # a byte that no UTF-8 text has
     return table
 
 
