@@ -27,7 +27,8 @@ from shoplake.llm.textbytes import ASCII_SEPARATORS, gram_hashes, words_table, m
 SIZES = (3, 4, 5)
 BITS = 18  # 2**BITS embeddings
 DIMENSIONS = 8
-TRAINING_TEXTS = 6000  # of each label at most; the model is fitted on a sample of this size, whatever the table's
+TRAINING_TEXTS = 2000  # of each label at most; the model is fitted on a sample of this size, whatever the table's
+LEAST_TEXTS = 10  # a fragment in fewer training texts has no weight
 THRESHOLD = 0.7
 TABLE = words_table(ASCII_SEPARATORS)
 
@@ -66,18 +67,19 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(n, 1) + self.bias, -30, 30)))
 
 
-def train(texts: pa.Array, toxic: np.ndarray, steps: int = 250, batch: int = 256, rate: float = 0.04, scale: float = 200.0, seed: int = 1) -> Model:
+def train(texts: pa.Array, toxic: np.ndarray, steps: int = 250, batch: int = 256, rate: float = 0.05, scale: float = 300.0, seed: int = 1) -> Model:
     """Fit embeddings and softmax by Adam on the given texts."""
-    row, bucket, value = [], [], []
-    for k in range(0, len(texts), batch):
-        found = list(fragments(texts.slice(k, batch))) or [(np.zeros(0, np.int64),) * 2]
-        keys, n = np.unique(np.concatenate([(text + k << BITS) + b for b, text in found]), return_counts=True)
-        row.append((keys >> BITS).astype(np.int32))
+    bucket, value, first = [], [], [np.zeros(1, np.int64)]
+    for k in range(0, len(texts), 32):
+        part = texts.slice(k, 32)
+        found = list(fragments(part)) or [(np.zeros(0, np.int64),) * 2]
+        keys, n = np.unique(np.concatenate([(text << BITS) + b for b, text in found]), return_counts=True)
+        row = keys >> BITS
         bucket.append((keys & (1 << BITS) - 1).astype(np.int32))
-        value.append(n.astype(np.float32))
-    row, bucket, value = np.concatenate(row), np.concatenate(bucket), np.concatenate(value)
-    value *= scale / np.bincount(row, value, len(texts))[row]
-    first = np.searchsorted(row, np.arange(len(texts) + 1))
+        value.append((n * scale / np.bincount(row, n, len(part))[row]).astype(np.float32))
+        first.append(first[-1][-1] + np.cumsum(np.bincount(row, minlength=len(part))))
+    bucket, value, first = np.concatenate(bucket), np.concatenate(value), np.concatenate(first)
+    value[np.bincount(bucket, minlength=1 << BITS)[bucket] < LEAST_TEXTS] = 0
     draw = np.random.default_rng(seed)
     state = [draw.normal(0, 0.01, (1 << BITS, DIMENSIONS)).astype(np.float32), draw.normal(0, 1, DIMENSIONS).astype(np.float32), np.zeros(1, np.float32)]
     momentum, squares = [np.zeros_like(x) for x in state], [np.zeros_like(x) for x in state]
@@ -96,7 +98,9 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 250, batch: int = 256
             m += 0.1 * (slope - m)
             v += 0.001 * (slope * slope - v)
             p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return Model((state[0] @ state[1] * scale).astype(np.float64), float(state[2][0]))
+    weights = (state[0] @ state[1] * scale).astype(np.float64)
+    weights[np.bincount(bucket, minlength=1 << BITS) < LEAST_TEXTS] = 0
+    return Model(weights, float(state[2][0]))
 
 
 def held_out(doc_id):
@@ -117,7 +121,11 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Model
     toxic = (sample.column("toxic").to_numpy() > 0).astype(float)
     if not 0 < toxic.sum() < len(toxic):
         return Model(np.zeros(1 << BITS), 0.0 if toxic.sum() else -3.0)
-    return train(sample.column("text").combine_chunks(), toxic)
+    model = train(sample.column("text").combine_chunks(), toxic)
+    n = sum(sizes.values())
+    share = sum(k for label, k in sizes.items() if label > 0) / n
+    model.bias += float(np.log(share / (1 - share) * (1 - toxic.mean()) / toxic.mean()))  # as common as in the whole table
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
