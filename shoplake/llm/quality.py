@@ -65,3 +65,95 @@ def count_text(texts: pa.Array) -> list[np.ndarray]:
         _per_text((raw >= 65) & (raw <= 90), at),
         _per_text((raw > 32) & (raw < 127) & ~((raw | 32) >= 97) | (raw > 122) & (raw < 127), at),
     ]
+
+
+def text_counts(docs: DataFrame) -> DataFrame:
+    """doc_id, lang, source and COUNTS of each row's whole text. A null text counts as empty."""
+
+    def count(batches):
+        for batch in slices(batches):
+            columns = [pa.array(x, pa.int64()) for x in count_text(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(3)), *columns], ["doc_id", "lang", "source", *COUNTS])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string"), "text")
+    return rows.mapInArrow(count, "doc_id long, lang string, source string, " + ", ".join(f"{x} long" for x in COUNTS))
+
+
+def base_failed() -> Column:
+    """Fewer than 20 words, or more than 30 % of them in 8-word windows that the text has twice or more."""
+    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+
+
+#: What documents are compared by, each with the least spread that it is taken to have. Roots and logarithms
+#: make the usual range even; a share that is zero in nearly all documents would otherwise have no spread at all.
+STATISTICS = {
+    "word_length": ("word_chars / greatest(n_words, 1)", 0.35),
+    "symbols": ("sqrt(n_symbols / greatest(n_words, 1))", 0.1),
+    "marks": ("sqrt(n_marks / greatest(n_words, 1))", 0.08),
+    "capitals": ("sqrt(n_upper / greatest(word_chars, 1))", 0.06),
+    "repeated_lines": ("log1p(n_dup_lines)", 0.5),
+    "repeats": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.12),
+}
+NAMES = list(STATISTICS)
+FLOOR = np.diag([spread**2 for _, spread in STATISTICS.values()])
+LEAST_GROUP = 200  # documents of a source; smaller sources of a language are taken together
+SHARE = 0.75  # of a group's documents that mean and covariance are taken from
+TURNS = 4
+BINS = 80  # of distances, eight for each doubling
+CUTOFF = 50.0  # squared distance beyond which a document is rejected; six normal statistics exceed it once in 10**8
+
+
+def _distance(centre: str, factor: str) -> Column:
+    """Squared Mahalanobis distance, from the mean and the inverse root of the covariance, row by row."""
+    p = len(NAMES)
+    apart = [F.col(name) - F.element_at(centre, k + 1) for k, name in enumerate(NAMES)]
+    turned = [sum((apart[k] * F.element_at(factor, row * p + k + 1) for k in range(row + 1)), F.lit(0.0)) for row in range(p)]
+    return sum((x * x for x in turned), F.lit(0.0))
+
+
+def _estimate(bins: pd.DataFrame) -> pd.DataFrame:
+    """Mean and covariance of a group from the sums of its nearest bins; at most BINS rows come in."""
+    bins = bins.sort_values("bin")
+    inner = bins[bins.n.cumsum().shift(fill_value=0) < SHARE * bins.n.sum()]
+    n = inner.n.sum()
+    mean = np.array([inner[f"s{k}"].sum() / n for k in range(len(NAMES))])
+    covariance = np.empty((len(NAMES),) * 2)
+    for a in range(len(NAMES)):
+        for b in range(a + 1):
+            covariance[a, b] = covariance[b, a] = inner[f"s{b}_{a}"].sum() / n - mean[a] * mean[b]
+    # the nearest three quarters vary less than all do: about half as much for six normal statistics
+    factor = np.linalg.inv(np.linalg.cholesky(2 * covariance + FLOOR))
+    return pd.DataFrame({"peers": bins.peers.iloc[:1].tolist(), "centre": [mean.tolist()], "factor": [factor.ravel().tolist()]})
+
+
+def outliers(counts: DataFrame) -> DataFrame:
+    """The rows of `text_counts` with `distance`, the squared distance from the norm of their language and source.
+
+    A null language or source counts as an empty one. Rows that fail the fixed limits don't shape the norm.
+    """
+    kind = F.concat_ws("\0", F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit("")))
+    rows = stored(counts.withColumns({name: F.expr(f"double({rule})") for name, (rule, _) in STATISTICS.items()} | {"kind": kind}), "statistics")
+    large = rows.groupBy("kind").count().filter(F.col("count") >= LEAST_GROUP)
+    peers = F.when(F.col("count").isNotNull(), F.col("kind")).otherwise(F.coalesce("lang", F.lit("")))
+    rows = stored(rows.join(large, "kind", "left").withColumn("peers", peers).drop("kind", "count"), "statistics")
+    p = range(len(NAMES))
+    sums = [F.count("*").alias("n"), *(F.sum(NAMES[k]).alias(f"s{k}") for k in p), *(F.sum(F.col(NAMES[a]) * F.col(NAMES[b])).alias(f"s{a}_{b}") for b in p for a in range(b + 1))]
+    middle = F.array(*(F.percentile_approx(x, 0.5, 1000) for x in NAMES))
+    start = F.array(*(F.lit(float(x)) for x in np.diag(1 / np.sqrt(np.diag(FLOOR))).ravel()))
+    norm = rows.filter(~base_failed()).groupBy("peers").agg(middle.alias("centre")).withColumn("factor", start)
+
+    def measured(norm: DataFrame) -> DataFrame:
+        return rows.join(norm, "peers", "left").withColumn("distance", _distance("centre", "factor")).drop("centre", "factor")
+
+    for _ in range(TURNS):
+        binned = measured(norm).filter(~base_failed()).withColumn("bin", F.least(F.greatest(F.floor(8 * F.log2(F.col("distance") + 0.01)) + 20, F.lit(0)), F.lit(BINS - 1)))
+        binned = binned.groupBy("peers", "bin").agg(*sums)
+        norm = stored(binned.groupBy("peers").applyInPandas(_estimate, "peers string, centre array<double>, factor array<double>"), "norms")
+    return measured(norm)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The counts of every document of a folder, and whether it passes both the fixed limits and its peers' norm."""
+    rated = outliers(text_counts(read_table(spark, tables, "documents")))
+    kept = ~base_failed() & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)
+    return rated.select("doc_id", *COUNTS[:5], base_failed().alias("base_failed"), kept.alias("kept"), "distance")
