@@ -3,7 +3,7 @@
 Each document's shingles are hashed once, and the smallest hash in each of BANDS * ROWS bins forms
 its signature. Empty bins copy another bin, the same one in every document that has it, so short texts
 are compared as well as long ones (optimal densification). Documents that agree on all bins of
-a band share a bucket: with the defaults, of pairs at the least similarity one in 30,000 shares none.
+a band share a bucket: with the defaults, of pairs with a similarity of 0.8 one in 7,000 shares none.
 
 A bucket doesn't give all its pairs but a star: its central document against each other one. Links are
 confirmed on the full shingle sets. Further stars, around other centres, then test the documents that
@@ -23,7 +23,7 @@ from shoplake.context import read_table
 from shoplake.llm.storage import stored
 from shoplake.llm.textbytes import SPACES, mixed, slices, window_hashes, words, words_table
 
-BANDS, ROWS = 48, 10
+BANDS, ROWS = 48, 8
 BINS = BANDS * ROWS
 PROBES = 16
 BROADCAST_IDS = 2_000_000  # up to so many candidates are sent to all tasks; more are joined by a shuffle
@@ -179,6 +179,14 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 85) -> DataFr
     return signed.join(root, SET, "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with the smallest doc_id of each group; rows without a doc_id stay, of wholly equal ones one stays."""
+    groups = near_duplicates(docs, size, percent)
+    left = docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated_ids = not docs.groupBy("doc_id").count().filter("count > 1").isEmpty()
+    return left.dropDuplicates(["doc_id", "text"]) if repeated_ids else left
+
+
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group of every document of a folder, and whether the document stands for it."""
     return near_duplicates(read_table(spark, tables, "documents")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

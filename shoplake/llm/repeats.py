@@ -33,6 +33,7 @@ SPAN, GRAM = 100, 24
 CROWDED = 500  # different stretches of an anchor that are compared in one task
 TASK_DOCUMENTS = 4000
 NO_ID = -(2**63)
+OWN = ("__doc", "__copy", "__found")  # columns that stand beside those of the documents for a while
 
 #: A stretch of `n` strings that begin from `start` on in the document (doc, copy).
 STRETCH = np.dtype([("anchor", "<u8"), ("hash", "<u8"), ("doc", "<i8"), ("copy", "<i4"), ("start", "<i4"), ("n", "<i4")])
@@ -187,11 +188,11 @@ def find_repeats(docs: DataFrame, name: str = "repeats") -> DataFrame:
 
     fetched = texts.join(asked, ["doc", "copy"]).mapInArrow(fetch, "part int, doc long, copy int, start int, bytes binary, stretches binary")
     more = fetched.repartition(parts, "part").mapInArrow(resolve, FINDINGS)
-    spans = settled.union(more).filter(F.col("kind") == REPEAT).groupBy("doc", "copy").agg(F.collect_set(F.struct("start", "n")).alias("found"))
+    spans = settled.union(more).filter(F.col("kind") == REPEAT).groupBy(F.col("doc").alias(OWN[0]), F.col("copy").alias(OWN[1])).agg(F.collect_set(F.struct("start", "n")).alias(OWN[2]))
 
     def merge(batches):
         for batch in slices(batches):
-            found = batch.column("found")
+            found = batch.column(OWN[2])
             row = np.repeat(np.arange(batch.num_rows), found.value_lengths().fill_null(0).to_numpy())
             start, n = (found.flatten().field(k).to_numpy().astype(np.int64) for k in range(2))
             base = np.concatenate([[0], np.cumsum(np.diff(flat(batch.column("text"))[1]) + 1)])  # texts stay apart
@@ -204,11 +205,12 @@ def find_repeats(docs: DataFrame, name: str = "repeats") -> DataFrame:
             own = np.searchsorted(base, first, "right") - 1
             spans = pa.StructArray.from_arrays([pa.array(first - base[own]), pa.array(last - base[own])], ["first", "end"])
             column = pa.ListArray.from_arrays(pa.array(np.searchsorted(own, np.arange(batch.num_rows + 1)), pa.int32()), spans)
-            rest = batch.select([x for x in batch.schema.names if x not in ("doc", "copy", "found")])
+            rest = batch.select([x for x in batch.schema.names if x not in OWN])
             yield pa.RecordBatch.from_arrays([*rest.columns, column], [*rest.schema.names, name])
 
     kind = T.ArrayType(T.StructType().add("first", "long").add("end", "long"))
-    return docs.select(*key, *[F.col(x) for x in docs.columns]).join(spans, ["doc", "copy"], "left").mapInArrow(merge, T.StructType([*docs.schema, T.StructField(name, kind)]))
+    keyed = docs.select(*(k.alias(own) for k, own in zip(key, OWN, strict=False)), *docs.columns)
+    return keyed.join(spans, list(OWN[:2]), "left").mapInArrow(merge, T.StructType([*docs.schema, T.StructField(name, kind)]))
 
 
 def without(text: str | None, spans: list) -> bytes:
@@ -220,6 +222,23 @@ def without(text: str | None, spans: list) -> bytes:
     return b"".join([*parts, raw[at:]])
 
 
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The documents without the passages that earlier ones have; n_chars, if there, is counted anew.
+
+    Characters that a cut would leave in part go too, and so does a document of which nothing is left.
+    """
+    found = find_repeats(docs, OWN[2])
+
+    def cut(batches):
+        for batch in slices(batches):
+            texts = [without(text, own).decode("utf-8", "ignore") if own else text for text, own in zip(batch.column("text").to_pylist(), batch.column(OWN[2]).to_pylist(), strict=True)]
+            column = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([column if name == "text" else batch.column(name) for name in batch.schema.names], batch.schema.names)
+
+    rest = found.mapInArrow(cut, found.schema).filter((F.size(OWN[2]) == 0) | (F.col("text") != "")).drop(OWN[2])
+    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else rest
+
+
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """For every document of a folder how much of it repeats earlier text, and a checksum of the rest."""
 
