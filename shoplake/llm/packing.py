@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.context import read_table
 from shoplake.llm.textbytes import slices
-from shoplake.llm.tokens import encoder, tokenizer_path
+from shoplake.llm.tokens import BATCH_BYTES, encoder, tokenizer_path
 
 LENGTH = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGT
 
     def cut(batches):
         encode = encoder(tokenizer).encode
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BATCH_BYTES):
             ids, at = encode(batch.column("text"))
             ids, sizes = np.insert(ids, at[1:], end_id).astype("<u4"), np.diff(at) + 1
             n = -(-sizes // length)

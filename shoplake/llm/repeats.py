@@ -20,6 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,7 @@ from shoplake.llm.textbytes import flat, gram_hashes, prefix_sums, slices, span_
 
 SPAN, GRAM = 100, 24
 CROWDED = 500  # different stretches of an anchor that are compared in one task
+COMPARED_BYTES = 1 << 20  # of fetched text, about, for which a suffix array is made at once
 TASK_DOCUMENTS = 4000
 NO_ID = -(2**63)
 OWN = ("__doc", "__copy", "__found")  # columns that stand beside those of the documents for a while
@@ -111,10 +113,23 @@ def _settle(batches):
 
 
 def _compare(batches):
-    """Repeats among the fetched texts of a task."""
-    table = pa.Table.from_batches(list(batches)).combine_chunks() if (batches := list(batches)) else None
-    if table is None or not len(table):
+    """Repeats among the fetched texts of a task, some anchors at a time."""
+    batches = list(batches)
+    if not sum(x.num_rows for x in batches):
         return
+    table = pa.Table.from_batches(batches).sort_by("part")
+    del batches
+    part = table.column("part").to_numpy()
+    size = np.cumsum(pc.binary_length(table.column("bytes")).to_numpy())
+    begin = 0
+    while begin < len(part):
+        full = np.searchsorted(size, (size[begin - 1] if begin else 0) + COMPARED_BYTES)
+        end = int(np.searchsorted(part, part[min(full, len(part) - 1)], "right"))  # an anchor lies in one part
+        yield _repeats_of(table.slice(begin, end - begin))
+        begin = end
+
+
+def _repeats_of(table: pa.Table) -> pa.RecordBatch:
     texts = table.column("bytes").combine_chunks()
     raw, at = flat(texts)
     size = np.diff(at)
@@ -136,16 +151,11 @@ def _compare(batches):
     rows = np.zeros(len(found), STRETCH)
     rows["doc"], rows["copy"], rows["n"] = doc[owner[found]], copy[owner[found]], length - SPAN + 1
     rows["start"] = place[found] & 0xFFFFFFFF
-    yield _finding(REPEAT, rows)
+    return _finding(REPEAT, rows)
 
 
-def find_repeats(docs: DataFrame, name: str = "repeats") -> DataFrame:
-    """The documents with a column `name`: the spans (first byte, and the byte after the last) to remove, in order.
-
-    A null text is empty. A null doc_id comes before all others. Rows with one doc_id and the same text count as
-    one document, those with different texts as several. A column of the documents called `name` is replaced.
-    """
-    docs = docs.drop(name)
+def _search(docs: DataFrame, finish, schema: T.StructType) -> DataFrame:
+    """`finish` makes the result from a batch of documents and the spans to remove from each."""
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-docs.count() // TASK_DOCUMENTS))
     repeated_ids = not docs.groupBy("doc_id").count().filter("count > 1").isEmpty()
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), (F.hash("text") if repeated_ids else F.lit(0)).alias("copy")]
@@ -183,7 +193,7 @@ def find_repeats(docs: DataFrame, name: str = "repeats") -> DataFrame:
 
     def resolve(batches):
         batches = list(batches)
-        yield from _compare(x.filter(x.column("bytes").is_valid()).select(["doc", "copy", "start", "bytes"]) for x in batches)
+        yield from _compare(x.filter(x.column("bytes").is_valid()).select(["part", "doc", "copy", "start", "bytes"]) for x in batches)
         yield from _settle(x.filter(x.column("stretches").is_valid()) for x in batches)
 
     fetched = texts.join(asked, ["doc", "copy"]).mapInArrow(fetch, "part int, doc long, copy int, start int, bytes binary, stretches binary")
@@ -205,12 +215,21 @@ def find_repeats(docs: DataFrame, name: str = "repeats") -> DataFrame:
             own = np.searchsorted(base, first, "right") - 1
             spans = pa.StructArray.from_arrays([pa.array(first - base[own]), pa.array(last - base[own])], ["first", "end"])
             column = pa.ListArray.from_arrays(pa.array(np.searchsorted(own, np.arange(batch.num_rows + 1)), pa.int32()), spans)
-            rest = batch.select([x for x in batch.schema.names if x not in OWN])
-            yield pa.RecordBatch.from_arrays([*rest.columns, column], [*rest.schema.names, name])
+            yield finish(batch.select([x for x in batch.schema.names if x not in OWN]), column)
 
-    kind = T.ArrayType(T.StructType().add("first", "long").add("end", "long"))
     keyed = docs.select(*(k.alias(own) for k, own in zip(key, OWN, strict=False)), *docs.columns)
-    return keyed.join(spans, list(OWN[:2]), "left").mapInArrow(merge, T.StructType([*docs.schema, T.StructField(name, kind)]))
+    return keyed.join(spans, list(OWN[:2]), "left").mapInArrow(merge, schema)
+
+
+def find_repeats(docs: DataFrame, name: str = "repeats") -> DataFrame:
+    """The documents with a column `name`: the spans (first byte, and the byte after the last) to remove, in order.
+
+    A null text is empty. A null doc_id comes before all others. Rows with one doc_id and the same text count as
+    one document, those with different texts as several. A column of the documents called `name` is replaced.
+    """
+    docs = docs.drop(name)
+    kind = T.ArrayType(T.StructType().add("first", "long").add("end", "long"))
+    return _search(docs, lambda batch, spans: batch.append_column(name, spans), T.StructType([*docs.schema, T.StructField(name, kind)]))
 
 
 def without(text: str | None, spans: list) -> bytes:
@@ -227,28 +246,26 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     Characters that a cut would leave in part go too, and so does a document of which nothing is left.
     """
-    found = find_repeats(docs, OWN[2])
 
-    def cut(batches):
-        for batch in slices(batches):
-            texts = [without(text, own).decode("utf-8", "ignore") if own else text for text, own in zip(batch.column("text").to_pylist(), batch.column(OWN[2]).to_pylist(), strict=True)]
-            column = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays([column if name == "text" else batch.column(name) for name in batch.schema.names], batch.schema.names)
+    def cut(batch, spans):
+        texts = [without(text, own).decode("utf-8", "ignore") if own else text for text, own in zip(batch.column("text").to_pylist(), spans.to_pylist(), strict=True)]
+        gone = [len(own) > 0 and not text for text, own in zip(texts, spans, strict=True)]
+        columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in batch.schema.names]
+        return pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pc.invert(pa.array(gone, pa.bool_())))
 
-    rest = found.mapInArrow(cut, found.schema).filter((F.size(OWN[2]) == 0) | (F.col("text") != "")).drop(OWN[2])
+    rest = _search(docs, cut, docs.schema)
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else rest
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """For every document of a folder how much of it repeats earlier text, and a checksum of the rest."""
 
-    def digest(batches):
-        for batch in batches:
-            size = np.diff(flat(batch.column("text"))[1])
-            spans = batch.column("repeats").to_pylist()
-            removed = [sum(x["end"] - x["first"] for x in own) for own in spans]
-            sums = [hashlib.sha256(without(text, own)).hexdigest() for text, own in zip(batch.column("text").to_pylist(), spans, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(size), pa.array(removed, pa.int64()), pa.array([len(x) for x in spans], pa.int64()), pa.array(sums)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    def digest(batch, spans):
+        size = np.diff(flat(batch.column("text"))[1])
+        spans = spans.to_pylist()
+        removed = [sum(x["end"] - x["first"] for x in own) for own in spans]
+        sums = [hashlib.sha256(without(text, own)).hexdigest() for text, own in zip(batch.column("text").to_pylist(), spans, strict=True)]
+        return pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(size), pa.array(removed, pa.int64()), pa.array([len(x) for x in spans], pa.int64()), pa.array(sums, pa.string())], schema.names)
 
-    found = find_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
-    return found.mapInArrow(digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    schema = T.StructType().add("doc_id", "long").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string")
+    return _search(read_table(spark, tables, "documents").select("doc_id", "text"), digest, schema)

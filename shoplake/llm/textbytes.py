@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20  # bytes of text worked on at once; a longer text is a slice of its own
+SLICE_BYTES = 1 << 20  # bytes of text worked on at once; a longer text is a slice of its own
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)

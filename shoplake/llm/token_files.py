@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.context import read_table
 from shoplake.llm.storage import new_folder, opened, put
 from shoplake.llm.textbytes import slices
-from shoplake.llm.tokens import encoder, tokenizer_path
+from shoplake.llm.tokens import BATCH_BYTES, encoder, tokenizer_path
 
 MAGIC = b"RANKTOK1"
 FILE_TOKENS = 8_000_000  # a file is closed after the batch that reaches this
@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             written.append((part, file, address, len(ids)))
             file, kept = file + 1, []
 
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BATCH_BYTES):
             ids, at = encode(batch.column("text"))
             kept.append((batch.column("doc_id").cast(pa.int64()), np.insert(ids, at[1:], end_id), np.diff(at) + 1))
             if sum(len(x[1]) for x in kept) >= file_tokens:

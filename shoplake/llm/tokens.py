@@ -22,7 +22,8 @@ from shoplake.llm.textbytes import flat
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-KNOWN_PIECES = 500_000  # distinct pieces kept; then the encoder starts anew
+KNOWN_PIECES = 400_000  # distinct pieces kept; beyond that only those of the current texts stay
+BATCH_BYTES = 3 << 20  # text to encode at once; more of it repeats more pieces
 
 SPACE, LETTER, MARK, OTHER = range(4)
 KINDS = np.full(256, OTHER, np.uint8)
@@ -55,21 +56,29 @@ class Encoder:
             spec = json.load(f)
         self.by_word = spec["pre_tokenizer"]["type"] == "Sequence" and spec["pre_tokenizer"]["pretokenizers"][0].get("pattern") == {"Regex": WORD_PATTERN} and "Lowercase" in json.dumps(spec["normalizer"])
         self.special = [x["content"] for x in spec["added_tokens"]]
-        self.part = self._whole("\0").tolist()
-        self._forget()
-
-    def _forget(self) -> None:
+        self.part = self._whole("\0")[0]
         self.known: dict[bytes, int] = {}
         self.pool = np.zeros(0, np.int32)  # ids of all known pieces, one after the other
         self.from_, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _keep(self, pieces: list[bytes]) -> None:
+        """Forget all pieces but these."""
+        pieces = [x for x in pieces if x in self.known]
+        which = np.fromiter((self.known[x] for x in pieces), np.int64, len(pieces))
+        size = self.size[which]
+        begin = np.cumsum(size) - size
+        self.pool = self.pool[np.repeat(self.from_[which] - begin, size) + np.arange(size.sum())]
+        self.from_, self.size = begin, size
+        self.known = dict(zip(pieces, range(len(pieces)), strict=True))
+
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
     def _learn(self, pieces: list[bytes]) -> None:
-        """One call for all new pieces, with a NUL between them."""
-        ids = self._whole(" \0 ".join(x.decode() for x in pieces) + " \0")
-        ends = np.flatnonzero(ids == self.part[0])
+        """Encode new pieces, hundreds in a text, with a NUL after each."""
+        texts = [b" \0 ".join(pieces[k : k + 300]).decode() + " \0" for k in range(0, len(pieces), 300)]
+        ids = np.concatenate([np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self.part)
         starts = np.concatenate([[0], ends[:-1] + 1])
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
         self.from_ = np.concatenate([self.from_, starts + len(self.pool)])
@@ -90,7 +99,7 @@ class Encoder:
         pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
         if len(self.known) + len(distinct) > KNOWN_PIECES:
-            self._forget()
+            self._keep(distinct)
         if new := [x for x in distinct if x not in self.known]:
             self._learn(new)
         which = np.fromiter((self.known[x] for x in distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
