@@ -13,6 +13,8 @@ Sinks:
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,11 +49,25 @@ def kafka_stream(spark: SparkSession, servers: str, topics: list[str], **options
     return reader.load()
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; if any fails, stop the others and raise its error."""
+def start_all(starts: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Start queries one after the other; if one can't start, stop those that have."""
+    queries: list[StreamingQuery] = []
     try:
+        for start in starts:
+            queries.append(start())
+    except Exception:
         for q in queries:
-            q.awaitTermination()
+            q.stop()
+        raise
+    return queries
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended; if any fails, stop the others at once and raise its error."""
+    try:
+        running = list(queries)
+        while running:  # in turns, so that a query that goes on doesn't hide another's failure
+            running = [q for q in running if not q.awaitTermination(1)]
     except Exception:
         for q in queries:
             if q.isActive:
@@ -115,8 +131,18 @@ def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
 COMPACT_EVERY = 20
 
 
-def _snapshots(path: str) -> str:
-    return f"{path.rstrip('/')}_compacted"
+FINISHED = T.StructType([T.StructField("through", T.LongType()), T.StructField("folder", T.StringType())])
+
+
+def _finished(path: str) -> str:
+    """A table with a row for each compacted snapshot, added once the snapshot is complete."""
+    return f"{path.rstrip('/')}_compacted/finished"
+
+
+def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int | None, str | None]:
+    """The last batch that a complete snapshot covers, and its folder; unfinished snapshots don't count."""
+    newest = read_changelog(spark, _finished(path), FINISHED).agg(F.max(F.struct("through", "folder"))).first()[0]
+    return (newest["through"], newest["folder"]) if newest else (None, None)
 
 
 def _max_batch(df: DataFrame) -> int | None:
@@ -127,12 +153,11 @@ def read_compacted(spark: SparkSession, path: str, schema: T.StructType, merge)
     """Merged rows of a changelog: ``merge`` over its newest compacted snapshot plus only the
     batch folders written after it (pruned by ``batch_id``). ``merge`` maps rows with a
     ``batch_id`` column to rows of ``schema``."""
-    snaps = read_changelog(spark, _snapshots(path), schema)
-    through = _max_batch(snaps)
+    through, folder = _newest_snapshot(spark, path)
     changes = read_changelog(spark, path, schema)
     if through is None:
         return merge(changes)
-    newest_snapshot = snaps.where(F.col("batch_id") == through)
+    newest_snapshot = spark.read.schema(schema).parquet(folder).withColumn("batch_id", F.lit(through).cast("long"))
     return merge(newest_snapshot.unionByName(changes.where(F.col("batch_id") > through)))
 
 
@@ -146,19 +171,23 @@ def compact_changelog(
 ) -> int | None:
     """Write a compacted snapshot once ``every`` batches have accumulated since the last one.
 
-    The snapshot holds ``merge`` of everything through batch N and lands in its own
-    ``batch_id=N`` folder beside the changelog; nothing is deleted, later reads just skip
-    the batches it covers. Returns N when a snapshot was written.
+    The snapshot holds ``merge`` of everything through batch N and lands in a folder of its
+    own beside the changelog. Only then is it entered as finished, so a snapshot that was cut
+    off is never read; nothing is deleted, later reads just skip the batches it covers.
+    Returns N when a snapshot was written.
     """
-    through = _max_batch(read_changelog(spark, _snapshots(path), schema))
+    through, earlier = _newest_snapshot(spark, path)
     last = _max_batch(read_changelog(spark, path, schema))
     if last is None or (through is not None and last - through < every) or (through is None and last + 1 < every):
         return None
-    merged = read_compacted(spark, path, schema, merge)
-    try:
-        merged.write.mode("errorifexists").parquet(f"{_snapshots(path)}/batch_id={last}")
-    except AnalysisException:
-        return None  # another run compacted through the same batch
+    folder = f"{path.rstrip('/')}_compacted/through-{last}-{uuid.uuid4().hex}"
+    # batches that arrive meanwhile stay out of it
+    changes = read_changelog(spark, path, schema).where(F.col("batch_id") <= last)
+    if through is not None:
+        snapshot = spark.read.schema(schema).parquet(earlier).withColumn("batch_id", F.lit(through).cast("long"))
+        changes = snapshot.unionByName(changes.where(F.col("batch_id") > through))
+    merge(changes).write.parquet(folder)
+    spark.createDataFrame([(last, folder)], FINISHED).coalesce(1).write.mode("append").parquet(_finished(path))
     return last
 
 

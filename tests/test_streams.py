@@ -83,6 +83,21 @@ def test_rate_limited_ingest_caps_batches_and_matches(spark, scratch_dir):
     per_file = spool.groupBy(F.input_file_name()).agg(F.count(F.lit(1)).alias("n"), F.countDistinct("partition").alias("p"))
     assert per_file.where("n > 4 or p > 1").count() == 0
     assert sorted(staging.rate_limited_ingest(spark, scratch_dir, cap=4).collect()) == report
+    # Messages that come later are staged by the next run.
+    envelope(spark, [("late", "c", "2024-01-02", 1.0)], offset0=500).write.mode("append").parquet(path)
+    after = {r.topic: r.staged_rows for r in staging.rate_limited_ingest(spark, scratch_dir, cap=4).collect()}
+    assert after["orders_topic"] == 24
+
+
+def test_an_interrupted_spool_is_made_up_for(spark, scratch_dir):
+    orders = [(f"o{i}", "c", "2024-01-01", float(i)) for i in range(9)]
+    envelope(spark, orders).write.parquet(f"{scratch_dir}/topic_messages.parquet")
+    spool = f"{staging.job_dir(spark, scratch_dir, 'rate_limited_4')}/spool"
+    staging.spool_offset_blocks(spark, scratch_dir, f"{spool}-whole", 4)
+    part = spark.read.parquet(f"{spool}-whole/orders_topic").where("offset < 3")  # as if the first run had ended here
+    part.write.partitionBy("_block").parquet(f"{spool}/orders_topic")
+    report = {r.topic: r.staged_rows for r in staging.rate_limited_ingest(spark, scratch_dir, cap=4).collect()}
+    assert report["orders_topic"] == 9
 
 
 def test_changelog_compaction_keeps_the_newest_rows(spark, scratch_dir):
@@ -108,6 +123,22 @@ def test_changelog_compaction_keeps_the_newest_rows(spark, scratch_dir):
     assert dict((r.k, r.v) for r in expected)["a"] == 50 and dict((r.k, r.v) for r in expected)["b"] == 40
 
 
+def test_an_unfinished_snapshot_is_ignored(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from shoplake.streaming.sinks import compact_changelog, latest_merge, read_latest
+
+    path = f"{scratch_dir}/changelog"
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    for b in range(6):
+        spark.createDataFrame([(f"k{b}", b)], schema).write.parquet(f"{path}/batch_id={b}")
+    # As a compaction leaves it that is cut off before its snapshot is entered as finished.
+    spark.createDataFrame([("k0", 0)], schema).write.parquet(f"{path}_compacted/through-5-cut-off")
+    assert read_latest(spark, path, schema, ["k"]).count() == 6
+    assert compact_changelog(spark, path, schema, latest_merge(["k"]), every=3) == 5
+    assert read_latest(spark, path, schema, ["k"]).count() == 6
+
+
 def test_partial_sum_compaction(spark, scratch_dir):
     from pyspark.sql import types as T
 
@@ -142,6 +173,23 @@ def test_a_failing_stream_surfaces(spark, scratch_dir):
         staging.stream_ingest(spark, scratch_dir)
 
 
+def test_a_failure_stops_streams_that_would_go_on(spark, scratch_dir):
+    import os
+    import time
+
+    import pytest
+
+    envelope(spark, [("o1", "c1", "2024-01-01", 5.0)]).write.parquet(f"{scratch_dir}/topic_messages.parquet")
+    tables, _ = staging.staging_paths(spark, scratch_dir)
+    os.makedirs(tables, exist_ok=True)
+    with open(f"{tables}/payments", "w") as blocker:  # the last of four queries fails, the first never ends by itself
+        blocker.write("not a folder")
+    began = time.time()
+    with pytest.raises(Exception):
+        staging.run_staging(spark, scratch_dir, trigger={"processingTime": "1 second"})
+    assert time.time() - began < 60 and not spark.streams.active
+
+
 def test_publish_then_stage_from_topic_folders(spark, data_dir, scratch_dir):
     from shoplake.plans import landing
 
