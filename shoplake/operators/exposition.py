@@ -26,9 +26,11 @@ ALLOWED_PREFIXES = [
     "af_agg_dag_task_duration_",
 ]
 
-# name, optional {labels} (quote-aware), white space, value token, optional rest.
-SAMPLE_LINE = r'^\s*([^{\s]+)(\{((?:[^"}]|"(?:[^"\\]|\\.)*")*)\})?\s+(\S+)'
-LABEL_PAIR = r'([^=,{}\s"]+)\s*=\s*"((?:[^"\\]|\\.)*)"'
+# name, optional {labels} (quote-aware), white space, value token, optional rest. The runs are
+# possessive: they never give characters back, so matching needs no stack however long a label is.
+QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+SAMPLE_LINE = r'^\s*+([^{\s]++)(\{((?:[^"}]++|' + QUOTED + r')*+)\})?\s++(\S++)'
+LABEL_PAIR = r'([^=,{}\s"]++)\s*+=\s*+"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 INFINITY = r"^[+-]?(?i)inf(inity)?$"
 
@@ -45,7 +47,7 @@ def scrape_lines(scrapes: DataFrame) -> DataFrame:
         "scrape_id",
         "ts",
         (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace(F.col("_raw"), "\r$", "").alias("line"),
+        F.regexp_replace(F.col("_raw"), r"\r\z", "").alias("line"),
     )
     return lines.where(F.col("line").rlike(r"\S") & ~F.col("line").startswith("#"))
 

@@ -79,3 +79,11 @@ def test_task_outcomes_latest(spark):
     samples = exposition.metric_samples(exposition.scrape_lines(df))
     got = {(r.airflow_id, r.state): r.value for r in exposition.task_outcomes_latest(samples).collect()}
     assert got == {("p", "ok"): 4.0, (None, None): 2.0}
+
+
+def test_long_labels_and_carriage_returns(spark):
+    long = "x, =" * 25_000 + r"\"" * 1000
+    df, ls = lines(spark, ['jobs{a="%s",b="1"} 7\njobs 1\r\r\n' % long])
+    got = {r.line_no: r for r in exposition.metric_samples(ls, ALLOW).collect()}
+    assert got[1].value == 7.0 and got[1].labels["b"] == "1" and len(got[1].labels["a"]) == len(long)
+    assert {r.line_no: r.line for r in ls.collect()}[2] == "jobs 1\r"  # only one of two is removed
