@@ -43,11 +43,23 @@ def _nested(fields: Column, top: str, path: str) -> Column:
     return F.try_variant_get(_field(fields, top), path, "variant")
 
 
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?"
+ISO_ZONE = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
+
+
+def iso_timestamp(text: Column) -> Column:
+    """A full ISO-8601 date and time; without a zone it is UTC in any session. Anything else gives null."""
+    time = F.replace(F.upper(F.regexp_extract(text, ISO_TIME, 0)), F.lit(","), F.lit("."))
+    rest = F.substring(text, F.length(time) + 1, F.length(text))
+    zone = F.when(rest == "", F.lit("Z")).when(rest.rlike("^" + ISO_ZONE), F.upper(rest))
+    return F.when(time != "", F.concat(time, F.regexp_replace(zone, r"^([+-]\d{2}):?(\d{2})?$", "$1:$2"))).try_cast("timestamp")
+
+
 def read_outer(fields: Column) -> list[Column]:
     """event_ts, beat, host, metricset read from a document's top-level fields."""
     ts_text = variant_string(_field(fields, "@timestamp"))
     return [
-        ts_text.try_cast("timestamp").alias("event_ts"),
+        iso_timestamp(ts_text).alias("event_ts"),
         variant_string(_nested(fields, "@metadata", "$.beat")).alias("beat"),
         variant_string(_nested(fields, "host", "$.name")).alias("host"),
         variant_string(_nested(fields, "metricset", "$.name")).alias("metricset"),
@@ -57,8 +69,10 @@ def read_outer(fields: Column) -> list[Column]:
 def json_topic_scan(messages: DataFrame) -> DataFrame:
     """One row per message: doc_ok when the value is one JSON object, and its outer fields.
 
-    Keeps ``_fields`` (the document's top-level fields) for the steps that follow.
+    Keeps ``_fields`` (the document's top-level fields) for the steps that follow. JSON allows a
+    key twice in an object; the last value counts, for which the session's setting is turned on.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.col("value"))
     parsed = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"), "value", doc.alias("_doc")

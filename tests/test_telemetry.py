@@ -93,3 +93,22 @@ def test_top_processes(spark):
     out = {r.pid: (r.cpu_rank, r.memory_rank) for r in telemetry.top_processes(df, n=2).collect()}
     # cpu: 2 and 5 have 2.0 (pid order), null cpu ranks last; memory: big first, then pid 1.
     assert out == {2: (1, 3), 5: (2, 6), 50: (8, 1), 1: (3, 2)}
+
+
+def test_event_times_are_full_and_utc(spark):
+    # Made-up documents with times in several forms.
+    times = {"2024-12-30T23:59:59Z": T0, "2024-12-30T23:59:59": T0, "2024-12-31T01:59:59+02:00": T0,
+             "2024-12-30T23:59:59.000Z": T0, "12:30": None, "2025": None, "2024-12-32T00:00:00Z": None, "": None}
+    rows = [("airflow-system-metrics", 0, i, T0, doc(**{"@timestamp": t})) for i, t in enumerate(times)]
+    rows.append(("airflow-system-metrics", 0, 99, T0, '{"host": {"name": "a"}, "host": {"name": "b"}}'))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", session)
+            scanned = telemetry.json_topic_scan(messages(spark, rows)).selectExpr("offset", "doc_ok", "host", "unix_seconds(event_ts) AS s")
+            got = {r.offset: r for r in scanned.collect()}
+            expected = int(dt.datetime(2024, 12, 30, 23, 59, 59, tzinfo=dt.timezone.utc).timestamp())
+            assert [got[i].s for i in range(len(times))] == [t and expected for t in times.values()]
+            assert got[99].doc_ok and got[99].host == "b"  # of a repeated key the last value counts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
