@@ -123,11 +123,12 @@ def orphan_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def payment_amount_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Paid orders whose payments do not add up to the total, to the cent.
 
-    Payments are aggregated per order id before the join, so a hot order id never
+    A payment whose date was sent in two forms counts once. Payments are aggregated per order id before the join, so a hot order id never
     meets a fan-out.
     """
     paid = (
         payments.where(F.col("order_id").isNotNull())
+        .distinct()
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("payments"),

@@ -16,9 +16,17 @@ PAID_ORDER_COLUMNS = ["order_id", "customer_id", "payment_id", "order_date_id",
 PAYMENT_DIM_COLUMNS = ["payment_id", "payment_date_id", "amount", "payment_method"]
 
 
+def order_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each cleaned order paired with each of its payments, with the columns of the fact and of the payment
+    dimension (inner equi-join; null ids never match)."""
+    return orders.join(payments.select("order_id", *PAYMENT_DIM_COLUMNS), "order_id", "inner").select(
+        *PAID_ORDER_COLUMNS, *[c for c in PAYMENT_DIM_COLUMNS if c not in PAID_ORDER_COLUMNS]
+    )
+
+
 def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each cleaned order paired with each of its payments (inner equi-join; null ids never match)."""
-    return orders.join(payments.select("order_id", "payment_id"), "order_id", "inner").select(*PAID_ORDER_COLUMNS)
+    """Each cleaned order paired with each of its payments, without the payments' own columns."""
+    return order_payments(orders, payments).select(*PAID_ORDER_COLUMNS)
 
 
 def payment_dim(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -26,7 +34,7 @@ def payment_dim(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
     A repeated order id repeats its payments, so this is an inner join and not a semi join.
     """
-    return payments.join(orders.select("order_id"), "order_id", "inner").select(*PAYMENT_DIM_COLUMNS)
+    return order_payments(orders, payments).select(*PAYMENT_DIM_COLUMNS)
 
 
 def customer_dim(customers: DataFrame) -> DataFrame:

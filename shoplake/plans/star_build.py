@@ -51,19 +51,21 @@ def build_star(
     calendar_end: str | dt.date | None = None,
     seed: int = SEED,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The five star tables from cleaned entities; also returns the persisted paid-orders join."""
+    """The five star tables from cleaned entities; also returns the persisted join of orders and payments,
+    from which the fact, the bridge and the payment dimension are all taken."""
     for name, df in [("customers", customers), ("products", products), ("orders", orders), ("payments", payments)]:
         require_columns(df, REQUIRED[name], f"cleaned {name}")
-    paid = star.paid_orders(orders, payments).persist(StorageLevel.MEMORY_AND_DISK)
+    joined = star.order_payments(orders, payments).persist(StorageLevel.MEMORY_AND_DISK)
+    paid = joined.select(*star.PAID_ORDER_COLUMNS)
     bridge = star.order_product_bridge(paid, products, seed=seed)
     tables = {
         "orders_fact": star.orders_fact(paid, bridge),
-        "payment_dim": star.payment_dim(orders, payments),
+        "payment_dim": joined.select(*star.PAYMENT_DIM_COLUMNS),
         "product_dim": star.product_dim(products),
         "customer_dim": star.customer_dim(customers),
         "dates_dim": calendar(spark, calendar_start, calendar_end),
     }
-    return tables, paid
+    return tables, joined
 
 
 def dates_dim(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +100,7 @@ def star_schema_build(
 ) -> DataFrame:
     """Build, store, reopen and load the star tables; one row per table with its outcome."""
     root = job_dir(spark, base, "star")
-    tables, paid = build_star(
+    tables, joined = build_star(
         spark,
         cleaned(spark, base, "customers"),
         cleaned(spark, base, "products"),
@@ -110,7 +112,7 @@ def star_schema_build(
     try:
         paths = store_tables(tables, f"{root}/tables")
     finally:
-        paid.unpersist()
+        joined.unpersist()
     reopened = {name: spark.read.parquet(path) for name, path in paths.items()}
     stored_rows = {name: df.count() for name, df in reopened.items()}
     loads = load_tables(spark, reopened, WAREHOUSE_DATABASE, f"{root}/warehouse", mode).collect()

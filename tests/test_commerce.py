@@ -165,3 +165,40 @@ def test_revenue_by_category_adds_up_to_payments(spark):
     got = {r.category: r.revenue for r in reports.revenue_by_category(fact, products, payments).collect()}
     assert got == {"Toys": Decimal("15.00"), "Books": Decimal("15.00"), None: Decimal("5.00")}
     assert sum(got.values()) == Decimal("35.00")
+
+
+def test_amount_mismatch_counts_a_payment_once(spark):
+    # Made-up rows: p1 was sent twice with its date in two forms, p3 misses a cent.
+    orders = spark.createDataFrame([("o1", Decimal("10.00")), ("o2", Decimal("5.00"))], "order_id string, total_amount decimal(12,2)")
+    payments = spark.createDataFrame([("p1", "o1", Decimal("10.00")), ("p1", "o1", Decimal("10.00")), ("p3", "o2", Decimal("4.99"))],
+                                     "payment_id string, order_id string, amount decimal(12,2)")
+    got = [tuple(r) for r in reports.payment_amount_mismatch(orders, payments).collect()]
+    assert got == [("o2", Decimal("5.00"), Decimal("4.99"), 1)]
+
+
+def test_star_tables_equal_their_own_jobs(spark, data_dir):
+    from shoplake.context import job_dir
+    from shoplake.plans import commerce, star_build
+
+    base = f"{data_dir}/sf0.001"
+    built = {r.table_name: r for r in star_build.star_schema_build(spark, base).collect()}
+    assert all(r.status == "loaded" and r.message is None for r in built.values())
+    jobs = {"payment_dim": commerce.payment_dim, "customer_dim": commerce.customer_dim, "product_dim": commerce.product_dim,
+            "orders_fact": commerce.orders_fact}
+    for name, job in jobs.items():
+        stored = spark.read.parquet(f"{job_dir(spark, base, 'star')}/tables/{name}")
+        assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, job(spark, base).collect())), name
+        assert built[name].row_count == stored.count() > 0
+
+
+def test_rejects_and_sent_messages_are_all_landed_rows(spark, data_dir):
+    from shoplake.plans import landing
+    from shoplake.schemas import ENTITIES
+    from shoplake.sources import landed
+
+    base = f"{data_dir}/sf0.01"
+    g = landed.common_latest_generation(spark, base).first().generation
+    landed_rows = sum(landed.generation_rows(spark, base, e, g).count() for e in ENTITIES)
+    rejects = landing.publish_rejects(spark, base)
+    assert landing.publish_latest(spark, base).count() + rejects.count() == landed_rows
+    assert rejects.where("reason not like 'null_%' or source_file is null").isEmpty()
