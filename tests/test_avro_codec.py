@@ -1,8 +1,11 @@
 import datetime as dt
+import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import record_codec
 from shoplake.functions import avro_codec
 from shoplake.functions.messages import decode_messages, encode_rows, unframe_messages
 from shoplake.schemas import ENTITY_FIELDS, ENVELOPE
@@ -18,11 +21,21 @@ FIXED = [
 ]
 
 
+def columnwise(value, fields):
+    """One message through the column-wise decoder, in the form that record_codec gives."""
+    columns, reason = avro_codec.decode_values(pa.array([value], pa.binary()), fields)
+    if reason[0].is_valid:
+        assert all(not c[0].is_valid for c in columns)
+        return None, reason[0].as_py()
+    day = lambda d: None if d is None else d.toordinal() - 719163
+    return [(c[0].as_py()["member0"], day(c[0].as_py()["member1"])) if pa.types.is_struct(c.type) else c[0].as_py() for c in columns], None
+
+
 @pytest.mark.parametrize("payload, expected", FIXED)
 def test_decode_fixed_bytes(payload, expected):
-    record = avro_codec.decode_record(bytes.fromhex(payload), ORDERS)
-    assert record[:3] == expected[:3]
-    assert record[3] == pytest.approx(expected[3], rel=1e-6)
+    for record in (record_codec.decode_record(bytes.fromhex(payload), ORDERS), columnwise(HEADER + bytes.fromhex(payload), ORDERS)[0]):
+        assert record[:3] == expected[:3]
+        assert record[3] == pytest.approx(expected[3], rel=1e-6)
 
 
 # Deliberately corrupted messages, made up for the test.
@@ -37,19 +50,19 @@ def test_decode_fixed_bytes(payload, expected):
     ],
 )
 def test_undecodable_messages(value, reason):
-    assert avro_codec.classify_message(value, ORDERS) == (None, reason)
+    assert record_codec.classify_message(value, ORDERS) == columnwise(value, ORDERS) == (None, reason)
 
 
 def test_encode_matches_fixed_bytes():
     row = {"order_id": "o1", "customer_id": "c1", "order_date": "2024-02-29", "total_amount": 19.99}
-    assert avro_codec.encode_record(row, ORDERS).hex() == FIXED[0][0]
+    assert record_codec.encode_record(row, ORDERS).hex() == FIXED[0][0]
     row = {"order_id": "o2", "customer_id": None, "order_date": dt.date(2024, 2, 29), "total_amount": 10.0}
-    assert avro_codec.encode_record(row, ORDERS).hex() == FIXED[1][0]
+    assert record_codec.encode_record(row, ORDERS).hex() == FIXED[1][0]
 
 
 def test_encode_rejects_rows_the_schema_cannot_hold():
     with pytest.raises(ValueError):
-        avro_codec.encode_record({"order_id": "o", "total_amount": None}, ORDERS)
+        record_codec.encode_record({"order_id": "o", "total_amount": None}, ORDERS)
 
 
 def test_round_trip_through_spark(spark):
@@ -93,3 +106,43 @@ def test_unframe(spark):
     assert out[3].schema_id == -2 and out[3].magic_ok is False and bytes(out[3].payload) == b""
     assert out[4].schema_id == 1 and out[4].magic_ok is True and bytes(out[4].payload) == b"abc"
     assert ENVELOPE.fieldNames()[:2] == ["key", "value"]
+
+
+def test_columns_equal_single_records():
+    """Made-up records of every entity, and the same bytes damaged in many ways."""
+    draw = random.Random(3)
+    texts = [None, "", "x", "é" * 70, "plain text " * 20, "中文"]
+    for entity, fields in ENTITY_FIELDS.items():
+        rows = []
+        for _ in range(300):
+            row = {}
+            for name, kind in fields:
+                value = draw.choice([None, 0.0, -1.5, 1e10, 3.25]) if kind.endswith("float") else draw.choice(texts)
+                row[name] = (1.0 if kind == "float" else "k") if value is None and kind in ("string", "float") else value
+            rows.append(row)
+        single = [record_codec.frame(1, record_codec.encode_record(r, fields)) for r in rows]
+        batch = pa.RecordBatch.from_pylist(rows, pa.schema([(n, pa.float64() if k.endswith("float") else pa.string()) for n, k in fields]))
+        (encoded,) = avro_codec.encode_batches([batch], fields, 1, [])
+        assert encoded.column("value").to_pylist() == single, entity
+        damaged = []
+        for value in single:
+            broken = bytearray(value)
+            broken[draw.randrange(5, len(broken))] = draw.randrange(256)
+            damaged += [value, bytes(broken), value[: draw.randrange(len(value))], value + b"\x00", None]
+        columns, reasons = avro_codec.decode_values(pa.array(damaged, pa.binary()), fields)
+        for k, value in enumerate(damaged):
+            record, reason = record_codec.classify_message(value, fields)
+            assert reasons[k].as_py() == reason
+            for column, (_, kind), expected in zip(columns, fields, record or [None] * len(fields)):
+                got = column[k]
+                if record is not None and kind == "date_union":
+                    assert got["member0"].as_py() == expected[0] and got["member1"].value == expected[1]
+                else:
+                    assert repr(got.as_py()) == repr(expected)
+
+
+def test_numbers_beyond_32_bits_are_rejected():
+    batch = pa.RecordBatch.from_pylist([{"total_amount": 1e300}, {"total_amount": None}, {"total_amount": float("inf")}], pa.schema([("total_amount", pa.float64())]))
+    (encoded,) = avro_codec.encode_batches([batch], ORDERS, 1, [])
+    assert [x is None for x in encoded.column("encode_error").to_pylist()] == [False, False, True]
+    assert [x is None for x in encoded.column("value").to_pylist()] == [True, True, False]

@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from shoplake.functions import avro_codec
+import record_codec
 from shoplake.operators.exposition import ALLOWED_PREFIXES
 from shoplake.plans import commerce, telemetry
 from shoplake.schemas import ENTITY_FIELDS, TOPIC_OF
@@ -188,7 +188,7 @@ def test_clean_orders_against_python(spark, data_dir, folder):
     for m in rows(data_dir, folder, "topic_messages"):
         if m["topic"] != TOPIC_OF["orders"]:
             continue
-        record, _ = avro_codec.classify_message(m["value"], ENTITY_FIELDS["orders"])
+        record, _ = record_codec.classify_message(m["value"], ENTITY_FIELDS["orders"])
         if record is not None:
             staged.add((record[0], record[1], record[2], record[3]))
     expected = Counter()
@@ -219,7 +219,7 @@ def test_pair_reports_do_not_need_the_repeat_collapse(spark, data_dir, folder):
 def decoded_topic(data_dir, folder, entity):
     for m in rows(data_dir, folder, "topic_messages"):
         if m["topic"] == TOPIC_OF[entity]:
-            record, reason = avro_codec.classify_message(m["value"], ENTITY_FIELDS[entity])
+            record, reason = record_codec.classify_message(m["value"], ENTITY_FIELDS[entity])
             yield m, record, reason
 
 
