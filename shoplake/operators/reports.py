@@ -209,3 +209,21 @@ def revenue_by_category(fact: DataFrame, products: DataFrame, payments: DataFram
             F.round(F.sum("_share"), 2).cast(TOTAL).alias("revenue"),
         )
     )
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again in the months after.
+
+    Takes cleaned orders with a customer and a date, paid or not. One row per cohort and month in
+    which at least one of its customers ordered; months_since is 0 for the cohort's own month.
+    """
+    active = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "customer_id", F.trunc("order_date", "month").alias("month")
+    ).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = active.join(first, "customer_id").groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention")
+    )

@@ -158,3 +158,7 @@ def staging_dedup_orders(spark: SparkSession, base: str) -> DataFrame:
     return rows.groupBy("order_id", "customer_id", "order_date", "total_amount").agg(
         F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_offset_ts")
     )
+
+
+def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return reports.customer_cohorts(cleaned(spark, base, "orders", collapse_repeats=False))

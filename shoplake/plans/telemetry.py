@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.context import read_table, spread
 from shoplake.operators import exposition, statsd, telemetry
@@ -39,6 +40,13 @@ def statsd_exposition(spark: SparkSession, base: str) -> DataFrame:
     return statsd.exposition(_mapped(spark, base))
 
 
+def scheduler_outages(spark: SparkSession, base: str) -> DataFrame:
+    rules = statsd.load_rules(read_table(spark, base, "statsd_rules"))
+    events = read_table(spark, base, "statsd_events")
+    latest = events.agg(F.max("ts")).first()[0]
+    return statsd.heartbeat_gaps(statsd.map_events(spread(events), rules), latest)
+
+
 def unmatched_statsd_names(spark: SparkSession, base: str) -> DataFrame:
     rules = statsd.load_rules(read_table(spark, base, "statsd_rules"))
     return statsd.unmatched_names(read_table(spark, base, "statsd_events"), rules)

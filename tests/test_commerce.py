@@ -202,3 +202,17 @@ def test_rejects_and_sent_messages_are_all_landed_rows(spark, data_dir):
     rejects = landing.publish_rejects(spark, base)
     assert landing.publish_latest(spark, base).count() + rejects.count() == landed_rows
     assert rejects.where("reason not like 'null_%' or source_file is null").isEmpty()
+
+
+def test_customer_cohorts(spark, data_dir):
+    from shoplake.plans import commerce
+
+    base = f"{data_dir}/sf0.01"
+    months = {}
+    for r in commerce.clean_orders(spark, base).where("customer_id is not null and order_date is not null").collect():
+        months.setdefault(r.customer_id, set()).add(r.order_date.year * 12 + r.order_date.month - 1)
+    size = Counter(min(m) for m in months.values())
+    active = Counter((min(m), x - min(m)) for m in months.values() for x in m)
+    got = {(r.cohort_month.year * 12 + r.cohort_month.month - 1, r.months_since): (r.customers, r.cohort_size, r.retention)
+           for r in commerce.customer_cohorts(spark, base).collect()}
+    assert got == {(c, k): (n, size[c], n / size[c]) for (c, k), n in active.items()}
