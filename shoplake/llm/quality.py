@@ -97,6 +97,7 @@ STATISTICS = {
 NAMES = list(STATISTICS)
 FLOOR = np.diag([spread**2 for _, spread in STATISTICS.values()])
 LEAST_GROUP = 200  # documents of a source; smaller sources of a language are taken together
+BROADCAST_GROUPS = 50_000  # norms of so many groups are sent to all tasks, 400 bytes each; more are joined by a shuffle
 SHARE = 0.75  # of a group's documents that mean and covariance are taken from
 TURNS = 4
 BINS = 80  # of distances, eight for each doubling
@@ -140,9 +141,10 @@ def outliers(counts: DataFrame) -> DataFrame:
     sums = [F.count("*").alias("n"), *(F.sum(NAMES[k]).alias(f"s{k}") for k in p), *(F.sum(F.col(NAMES[a]) * F.col(NAMES[b])).alias(f"s{a}_{b}") for b in p for a in range(b + 1))]
     middle = F.array(*(F.percentile_approx(x, 0.5, 1000) for x in NAMES))
     start = F.array(*(F.lit(float(x)) for x in np.diag(1 / np.sqrt(np.diag(FLOOR))).ravel()))
-    norm = rows.filter(~base_failed()).groupBy("peers").agg(middle.alias("centre")).withColumn("factor", start)
+    norm = stored(rows.filter(~base_failed()).groupBy("peers").agg(middle.alias("centre")).withColumn("factor", start), "norms")
 
     def measured(norm: DataFrame) -> DataFrame:
+        norm = F.broadcast(norm) if norm.count() <= BROADCAST_GROUPS else norm  # so that a large source isn't one task's
         return rows.join(norm, "peers", "left").withColumn("distance", _distance("centre", "factor")).drop("centre", "factor")
 
     for _ in range(TURNS):
