@@ -97,7 +97,7 @@ STATISTICS = {
 NAMES = list(STATISTICS)
 FLOOR = np.diag([spread**2 for _, spread in STATISTICS.values()])
 LEAST_GROUP = 200  # documents of a source; smaller sources of a language are taken together
-BROADCAST_GROUPS = 50_000  # norms of so many groups are sent to all tasks, 400 bytes each; more are joined by a shuffle
+BROADCAST_GROUPS = 50_000  # so many groups' norms are sent to all tasks, 400 bytes each; more are joined by a shuffle
 SHARE = 0.75  # of a group's documents that mean and covariance are taken from
 TURNS = 4
 BINS = 80  # of distances, eight for each doubling
@@ -127,6 +127,11 @@ def _estimate(bins: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"peers": bins.peers.iloc[:1].tolist(), "centre": [mean.tolist()], "factor": [factor.ravel().tolist()]})
 
 
+def _to_all(groups: DataFrame) -> DataFrame:
+    """A row for each group, sent to all tasks if there aren't too many, so that a large source isn't one task's."""
+    return F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups
+
+
 def outliers(counts: DataFrame) -> DataFrame:
     """The rows of `text_counts` with `distance`, the squared distance from the norm of their language and source.
 
@@ -134,7 +139,7 @@ def outliers(counts: DataFrame) -> DataFrame:
     """
     kind = F.concat_ws("\0", F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit("")))
     rows = stored(counts.withColumns({name: F.expr(f"double({rule})") for name, (rule, _) in STATISTICS.items()} | {"kind": kind}), "statistics")
-    large = rows.groupBy("kind").count().filter(F.col("count") >= LEAST_GROUP)
+    large = _to_all(stored(rows.groupBy("kind").count().filter(F.col("count") >= LEAST_GROUP), "sources"))
     peers = F.when(F.col("count").isNotNull(), F.col("kind")).otherwise(F.coalesce("lang", F.lit("")))
     rows = stored(rows.join(large, "kind", "left").withColumn("peers", peers).drop("kind", "count"), "statistics")
     p = range(len(NAMES))
@@ -144,8 +149,7 @@ def outliers(counts: DataFrame) -> DataFrame:
     norm = stored(rows.filter(~base_failed()).groupBy("peers").agg(middle.alias("centre")).withColumn("factor", start), "norms")
 
     def measured(norm: DataFrame) -> DataFrame:
-        norm = F.broadcast(norm) if norm.count() <= BROADCAST_GROUPS else norm  # so that a large source isn't one task's
-        return rows.join(norm, "peers", "left").withColumn("distance", _distance("centre", "factor")).drop("centre", "factor")
+        return rows.join(_to_all(norm), "peers", "left").withColumn("distance", _distance("centre", "factor")).drop("centre", "factor")
 
     for _ in range(TURNS):
         binned = measured(norm).filter(~base_failed()).withColumn("bin", F.least(F.greatest(F.floor(8 * F.log2(F.col("distance") + 0.01)) + 20, F.lit(0)), F.lit(BINS - 1)))
