@@ -7,7 +7,9 @@ a band share a bucket: with the defaults, of pairs with a similarity of 0.8 one
 
 A bucket doesn't give all its pairs but a star: its central document against each other one. Links are
 confirmed on the full shingle sets. Further stars, around other centres, then test the documents that
-are still apart, until a turn joins nothing more. Documents with equal sets stand as one throughout.
+are still apart, until a turn joins nothing more. Buckets whose documents are in several groups by then
+are settled by their rarest shingles, of which similar documents always have one in common; so pages of
+one template are told apart without comparing each with all. Documents with equal sets stand as one throughout.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ PROBES = 16
 BROADCAST_IDS = 2_000_000  # up to so many candidates are sent to all tasks; more are joined by a shuffle
 TABLE = words_table(SPACES)
 SET = ["set_a", "set_b", "n_shingles"]
+KIND_BITS = 20  # shingles are counted in 2**KIND_BITS kinds, to tell rare from common ones
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,6 +138,51 @@ def components(links: DataFrame) -> DataFrame:
             return links
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of sets (node, root, shingles), with their place from the rarest on; those that one set alone has are left out.
+
+    Two sets with a similarity of at least `percent` have their rarest common shingle among these.
+    """
+    kind = F.shiftrightunsigned("shingle", 64 - KIND_BITS).alias("kind")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(kind).agg(F.count("*").alias("n")).filter("n > 1").toArrow()
+    often = np.ones(1 << KIND_BITS, np.int64)
+    often[counted.column("kind").to_numpy()] = counted.column("n").to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(often)
+
+    def pick(batches):
+        for batch in batches:
+            for k in range(0, batch.num_rows, 500):
+                part = batch.slice(k, 500)
+                hashes = part.column("shingles").flatten().to_numpy()
+                n = part.column("shingles").value_lengths().to_numpy()
+                owner = np.repeat(np.arange(len(n)), n)
+                count = shared.value[hashes.view(np.uint64) >> np.uint64(64 - KIND_BITS)]
+                order = np.lexsort((hashes, count, owner))
+                place = np.arange(len(order)) - np.repeat(np.cumsum(n) - n, n)
+                use = (100 * place <= (100 - percent) * n[owner]) & (count[order] > 1)
+                own = pa.array(owner[use])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[order[use]]), pa.array(place[use]), part.column("node").take(own), part.column("root").take(own), pa.array(n[owner[use]].astype(np.int64))], ["shingle", "place", "node", "root", "n"])
+
+    return sets.select("node", "root", "shingles").mapInArrow(pick, "shingle long, place long, node long, root long, n long")
+
+
+def pairs_apart(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets (node, root, shingles) with different roots: all that are similar by `percent`, and few others.
+
+    A similar pair's rarest common shingle has so many behind it in both sets that the similarity can be reached,
+    which in the shorter set leaves only half as many places for it.
+    """
+    rare = stored(_rare_shingles(sets, percent), "rare-shingles")
+    # sets of a shingle's most frequent root needn't meet each other, however many they are
+    roots = rare.groupBy("shingle").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    rare = stored(rare.join(roots.select("shingle", "main"), "shingle").withColumn("other", F.col("root") != F.col("main")).drop("main"), "rare-shingles")
+    longer = rare.toDF("shingle", "place_a", "a", "root_a", "n_a", "other_a")
+    shorter = rare.filter(f"{100 + percent} * place <= {100 - percent} * n").toDF("shingle", "place_b", "b", "root_b", "n_b", "other_b")
+    similar = f"root_a <> root_b and (n_a > n_b or n_a = n_b and a > b) and 100 * n_b >= {percent} * n_a and {100 + percent} * least(n_a - place_a, n_b - place_b) >= {percent} * (n_a + n_b)"
+    met = longer.filter("other_a").join(shorter, "shingle").filter(similar).select("a", "b")
+    return met.union(longer.filter("not other_a").join(shorter.filter("other_b"), "shingle").filter(similar).select("a", "b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles and component_id for each row: the smallest doc_id that links of at least `percent` reach.
 
@@ -158,23 +206,31 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 85) -> DataFr
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))], ["node", "shingles"])
 
     full = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "node long, shingles array<long>"), "shingles")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        tested = pairs.join(full.toDF("a", "of_a"), "a").join(full.toDF("b", "of_b"), "b")
+        common = F.size(F.array_intersect("of_a", "of_b"))
+        return stored(tested.filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), "links")
+
+    members = members.withColumn("root", F.col("node"))
     joined, turn = None, 0
     while True:
         # the centre: first what shares most buckets, as an original does with all its copies, then any other
         rank = F.struct("weight", "node") if turn == 0 else F.struct(F.xxhash64("node", F.lit(turn)), "node")
-        stars = members.groupBy("band").agg(F.max_by(F.struct("node", "n_shingles"), rank).alias("centre"))
-        pairs = members.join(stars, "band").filter("node <> centre.node and 100 * least(n_shingles, centre.n_shingles) >= %d * greatest(n_shingles, centre.n_shingles)" % percent)
-        pairs = pairs.select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
-        if joined is not None:
-            of = joined.withColumnRenamed("b", "root")
-            pairs = pairs.join(of, "a", "left").join(of.select(F.col("a").alias("b"), F.col("root").alias("root_b")), "b", "left").filter("coalesce(root, a) <> coalesce(root_b, b)").select("a", "b")
-        tested = pairs.join(full.toDF("a", "of_a"), "a").join(full.toDF("b", "of_b"), "b")
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        links = stored(tested.filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), "links")
+        stars = members.groupBy("band").agg(F.max_by(F.struct("node", "root", "n_shingles"), rank).alias("centre"))
+        pairs = members.join(stars, "band").filter("root <> centre.root and 100 * least(n_shingles, centre.n_shingles) >= %d * greatest(n_shingles, centre.n_shingles)" % percent)
+        links = linked(pairs.select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct())
         if links.isEmpty() and turn:
             break
         joined = components(links if joined is None else links.union(joined))
+        # go on with the buckets that hold several groups; two documents have been compared by now
+        members = members.drop("root").join(joined.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        unsettled = members.filter("n > 2").groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+        members = stored(members.join(unsettled, "band", "left_semi"), "buckets")
         turn += 1
+    apart = members.select("node", "root").distinct()
+    if not apart.isEmpty():
+        joined = components(joined.union(linked(pairs_apart(full.join(apart, "node"), percent))))
     root = classes.join(joined.toDF("node", "root"), "node", "left").select(*SET, F.coalesce("root", "node").alias("component_id"))
     return signed.join(root, SET, "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 

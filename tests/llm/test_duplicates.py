@@ -61,6 +61,23 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     assert len({root for _, root in expected.values()}) < len(rows) - 50
 
 
+def test_pairs_among_pages_of_one_template(spark):
+    """Made-up pages that are all a little less alike than the limit, but for pairs that are a little more alike."""
+    draw = random.Random(8)
+    template = [f"t{k}" for k in range(500)]
+    own = lambda name, n: [f"{name}x{k}" for k in range(n)]
+    rows = []
+    for pair in range(200):
+        both = own(f"p{pair}", 12)
+        rows += [" ".join(template + both + own(f"p{pair}q{k}", 36)) for k in range(2)]
+    draw.shuffle(rows)
+    rows = list(enumerate(rows))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = groups(rows, 3, 85)
+    assert len({root for _, root in expected.values()}) == 200
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(k, k + 1) for k in range(100, 160)]
     star = [(7, k) for k in range(200, 260)]
