@@ -24,8 +24,6 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 PHRASE = f"(?i)(?<![^{APART[1:]})(?:{'|'.join(x.replace(' ', APART + '++') for x in PHRASES)})(?![^{APART[1:]})"
 
-#: Words without which no rule can match.
-HINT = r"(?i)licen[cs]|copyright|copyleft|public domain|spdx|creative commons|gpl|permission|redistribut|rights reserved|cc" + APART
 SENTENCE = r"\n|(?<=[.;!?])\s"
 
 #: Licenses with versions: label, keyword, how notices write the name, identifier, versions.
@@ -79,7 +77,8 @@ PLAIN = [
     ("bsd-4-clause", "bsd", r"\b(?:bsd[ -]4[ -]clause|4[ -]clause bsd|original bsd)\b", 1.0),
     ("0bsd", "bsd", r"\b(?:0bsd|zero[ -]clause bsd)\b", 1.0),
     ("bsd", "bsd", r"\bbsd(?:[ -]style)? licen[cs]e", 0.8),
-    ("mit", "mit", r"\b(?:mit|expat)(?:[ -]style)? licen[cs]e", 0.9),
+    ("mit", "mit", r"\bmit(?:[ -]style)? licen[cs]e", 0.9),
+    ("mit", "expat", r"\bexpat(?:[ -]style)? licen[cs]e", 0.9),
     ("mit-0", "mit", r"\bmit[ -](?:0\b|no attribution)", 1.0),
     ("isc", "isc", r"\bisc licen[cs]e", 1.0),
     ("x11", "x11", r"\bx11 licen[cs]e", 1.0),
@@ -128,6 +127,16 @@ def rules() -> list[dict]:
     return [{"rank": k, "label": label, "keyword": keyword, "pattern": "(?i)" + pattern, "certainty": certainty} for k, (label, keyword, pattern, certainty) in enumerate(out)]
 
 
+def _hint() -> str:
+    """What every match of a rule or phrase has: the word license, an identifier with a number, or the rule's own keyword."""
+    identifiers = "|".join(identifier for _, _, _, identifier, _ in VERSIONED)
+    own = [(r"\b" if pattern.startswith(rf"\b{keyword}") else "") + keyword for _, keyword, pattern, _ in PLAIN if not pattern.endswith("licen[cs]e")]
+    return "(?i)" + "|".join(dict.fromkeys(["licen[cs]e", rf"\b(?:{identifiers})[-\s]?v?\d", "cc" + APART, "attribution", *(x.replace(" ", r"\s+") for x in own)]))
+
+
+HINT = _hint()
+
+
 def _detections(sentence: Column) -> Column:
     """Matches in a sentence: first and last character, rule and certainty; the first match of each rule."""
     table = F.from_json(F.lit(json.dumps(rules())), "array<struct<rank: int, label: string, keyword: string, pattern: string, certainty: double>>")

@@ -105,6 +105,31 @@ def test_license_notices(spark):
     assert len(licenses.rules()) > 200
 
 
+def found_labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {texts[r.doc_id]: set(r.labels.split(",")) for r in licenses.scan_licenses(docs).collect()}
+
+
+def test_each_license_rule_finds_its_notice(spark):
+    # Made-up notices, each with nothing else in it that hints at a license.
+    cases = {
+        "CC0": "cc0", "Creative Commons Zero": "cc0", "BSD-2-Clause": "bsd-2-clause", "BSD-3-Clause": "bsd-3-clause", "original BSD": "bsd-4-clause", "0BSD": "0bsd",
+        "BSD-style license": "bsd", "Expat license": "mit", "MIT-0": "mit-0", "MIT No Attribution": "mit-0", "ISC license": "isc", "X11 license": "x11", "zlib/libpng license": "zlib",
+        "Boost Software License": "boost", "the Unlicense": "unlicense", "WTFPL": "wtfpl", "Beerware license": "beerware", "NCSA license": "ncsa", "PostgreSQL licence": "postgresql",
+        "Ruby license": "ruby", "under the same terms as Perl": "perl", "OpenSSL license": "openssl", "Unicode license": "unicode", "Commons Clause": "commons-clause", "Elastic License": "elastic",
+        "placed in the public domain": "public-domain", "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee": "isc", "Redistribution and use in source and binary forms": "bsd", "copyleft": "copyleft",
+        "All rights reserved": "proprietary", "not without prior written consent": "proprietary", "Proprietary and confidential": "proprietary", "commercial licence": "commercial",
+        "Non-commercial use only": "non-commercial", "Creative Commons Attribution": "cc-by",
+    }
+    for label, _, _, identifier, versions in licenses.VERSIONED:
+        cases |= {f"Released under {identifier.upper()}-{version}": f"{label}-{version}" for version in versions.split()}
+    for code, name in {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial", "by-nd": "Attribution-NoDerivs", "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivs"}.items():
+        cases |= {f"{name} 4.0": f"cc-{code}-4.0", f"CC-{code.upper()}-3.0": f"cc-{code}-3.0", f"CC {code.upper()}": f"cc-{code}"}
+    found = found_labels(spark, list(cases))
+    assert {text: found[text] for text, label in cases.items() if label not in found[text]} == {}
+
+
 def test_license_scan_stays_in_the_jvm(spark, data_dir):
     plan = licenses.license_notices(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
