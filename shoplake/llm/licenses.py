@@ -24,7 +24,8 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 PHRASE = f"(?i)(?<![^{APART[1:]})(?:{'|'.join(x.replace(' ', APART + '++') for x in PHRASES)})(?![^{APART[1:]})"
 
-SENTENCE = r"\n|(?<=[.;!?])\s"
+#: Where texts are cut: at empty lines and after sentences. A single line break may lie within a notice.
+SENTENCE = r"\n\s*\n|(?<=[.;!?])\s"
 
 #: Licenses with versions: label, keyword, how notices write the name, identifier, versions.
 VERSIONED = [
@@ -171,7 +172,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     empty = F.array().cast("array<string>")
     rows = rows.select("doc_id", words("text").cast("long").alias("n_words"), "text", "hint", F.when(F.col("hint"), F.regexp_extract_all("text", F.lit(PHRASE), F.lit(0))).otherwise(empty).alias("phrases"))
     pieces = F.when(F.size("phrases") > 0, F.split("text", PHRASE, -1))
-    sentences = F.when(F.col("hint"), F.filter(F.split("text", SENTENCE, -1), lambda x: x.rlike(HINT))).otherwise(empty)
+    sentences = F.when(F.col("hint"), F.transform(F.filter(F.split("text", SENTENCE, -1), lambda x: x.rlike(HINT)), lambda x: F.regexp_replace(x, r"\s+", " "))).otherwise(empty)
     rows = rows.select("doc_id", "n_words", "phrases", pieces.alias("pieces"), F.array_distinct(sentences).alias("sentences"))
     found = F.flatten(F.transform("sentences", lambda x: _undisputed(_detections(x))))
     plain = F.transform("phrases", lambda x: F.regexp_replace(F.lower(x), APART + "+", " "))

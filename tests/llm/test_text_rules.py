@@ -130,6 +130,17 @@ def test_each_license_rule_finds_its_notice(spark):
     assert {text: found[text] for text, label in cases.items() if label not in found[text]} == {}
 
 
+def test_wrapped_license_notices(spark):
+    # Made-up texts with notices that go on in the next line; an empty line ends one.
+    cases = {
+        "subject to the terms of the Mozilla Public\nLicense, version 2.0": {"mpl-2.0"},
+        "Permission to use, copy, modify, and/or distribute this software for any\r\n   purpose with or without fee is hereby granted": {"isc"},
+        "This work is in the public\n\tdomain, it is placed in the public\ndomain": {"public-domain"},
+        "the Mozilla Public\n \nLicense, version 2.0": {""},
+    }
+    assert found_labels(spark, list(cases)) == cases
+
+
 def test_license_scan_stays_in_the_jvm(spark, data_dir):
     plan = licenses.license_notices(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
