@@ -139,25 +139,35 @@ HINT = _hint()
 
 
 def _detections(sentence: Column) -> Column:
-    """Matches in a sentence: first and last character, rule and certainty; the first match of each rule."""
+    """All matches of all rules in a sentence, from left to right, the longest and then the first rule's first."""
     table = F.from_json(F.lit(json.dumps(rules())), "array<struct<rank: int, label: string, keyword: string, pattern: string, certainty: double>>")
     lowered = F.lower(sentence)
     tried = F.filter(table, lambda rule: F.contains(lowered, rule["keyword"]) & F.regexp_like(sentence, rule["pattern"]))
 
-    def place(rule: Column) -> Column:
-        begin = F.regexp_instr(sentence, rule["pattern"])
-        return F.struct(begin.alias("begin"), (begin + F.length(F.regexp_substr(sentence, rule["pattern"]))).alias("end"), rule["rank"].alias("rank"), rule["label"].alias("label"), rule["certainty"].alias("certainty"))
+    def places(rule: Column) -> Column:
+        sizes = F.zip_with(F.regexp_extract_all(sentence, rule["pattern"], F.lit(0)), F.split(sentence, rule["pattern"], -1), lambda own, before: F.struct(F.length(before).alias("before"), F.length(own).alias("own")))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin: int, size: int>>").alias("places"))
 
-    return F.transform(tried, place)
+        def following(so_far: Column, x: Column) -> Column:
+            begin = so_far["at"] + x["before"]
+            return F.struct((begin + x["own"]).alias("at"), F.concat(so_far["places"], F.array(F.struct(begin.alias("begin"), x["own"].alias("size")))).alias("places"))
+
+        found = F.aggregate(F.filter(sizes, lambda x: x["own"].isNotNull()), start, following, lambda x: x["places"])
+        return F.transform(found, lambda x: F.struct(x["begin"].alias("begin"), (-x["size"]).alias("minus_size"), rule["rank"].alias("rank"), rule["label"].alias("label"), rule["certainty"].alias("certainty")))
+
+    return F.array_sort(F.flatten(F.transform(tried, places)))
 
 
 def _undisputed(found: Column) -> Column:
-    """Detections that don't lie within another; of those on the same characters the first rule's."""
+    """Labels and certainties of the detections that don't lie within another; of those on the same characters the first rule's."""
+    start = F.struct(F.lit(0).alias("reach"), F.array().cast("array<struct<label: string, certainty: double>>").alias("kept"))
 
-    def beaten(x: Column) -> Column:
-        return F.exists(found, lambda y: (y["begin"] <= x["begin"]) & (y["end"] >= x["end"]) & ((y["end"] - y["begin"] > x["end"] - x["begin"]) | (y["rank"] < x["rank"])))
+    def following(so_far: Column, x: Column) -> Column:
+        end = x["begin"] - x["minus_size"]
+        kept = F.array_union(so_far["kept"], F.array(F.struct(x["label"].alias("label"), x["certainty"].alias("certainty"))))
+        return F.when(end > so_far["reach"], F.struct(end.alias("reach"), kept.alias("kept"))).otherwise(so_far)
 
-    return F.filter(found, lambda x: ~beaten(x))
+    return F.aggregate(found, start, following, lambda x: x["kept"])
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -141,6 +141,16 @@ def test_wrapped_license_notices(spark):
     assert found_labels(spark, list(cases)) == cases
 
 
+def test_later_matches_of_a_license_rule(spark):
+    # Made-up sentences in which a rule first matches within a longer notice, and later on its own.
+    cases = {
+        "GNU Lesser General Public License version 3 and the GNU General Public License version 3": {"gpl", "gpl-3.0", "lgpl-3.0"},
+        "CC BY-SA 4.0, CC BY-SA 4.0 and BSD license or CC BY-SA": {"bsd", "cc-by", "cc-by-sa", "cc-by-sa-4.0"},
+        "the Lesser General Public License version 3, " * 2000: {"lgpl-3.0"},
+    }
+    assert found_labels(spark, list(cases)) == cases
+
+
 def test_license_scan_stays_in_the_jvm(spark, data_dir):
     plan = licenses.license_notices(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
