@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.context import read_table
+from shoplake.llm.memory import lean
 from shoplake.llm.storage import stored
 from shoplake.llm.textbytes import ASCII_SEPARATORS, Words, words_table, slices, window_hashes, words
 
@@ -197,7 +198,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
         counts = np.zeros(len(block.tokens) + 1, np.int64)
         if len(block.tokens):
-            for token, n in docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n")).collect():
+            for token, n in docs.select("text").mapInArrow(lean(count), "token long, n long").groupBy("token").agg(F.sum("n")).collect():
                 counts[token] = n
         block.order(counts)
         search = spark.sparkContext.broadcast((block, _wanted(block)))
@@ -211,7 +212,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                 yield pa.RecordBatch.from_arrays([*rest.columns, column], [*rest.schema.names, name])
 
         plain = docs.drop(name)
-        docs = docs.select(*plain.columns, *[name] * previous).mapInArrow(mark, T.StructType([*plain.schema, T.StructField(name, FOUND)]))
+        docs = docs.select(*plain.columns, *[name] * previous).mapInArrow(lean(mark), T.StructType([*plain.schema, T.StructField(name, FOUND)]))
         previous = True
     return docs
 

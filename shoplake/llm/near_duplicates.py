@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.context import read_table
+from shoplake.llm.memory import lean
 from shoplake.llm.storage import stored
 from shoplake.llm.textbytes import SPACES, mixed, slices, window_hashes, words, words_table
 
@@ -115,7 +116,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(some * BANDS)])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *(pa.array(np.diff(x).view(np.int64)) for x in sums), pa.array(n, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel().view(np.int64)))], ["doc_id", *SET, "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, set_a long, set_b long, n_shingles long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(lean(sign), "doc_id long, set_a long, set_b long, n_shingles long, bands array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -163,7 +164,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
                 own = pa.array(owner[use])
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[order[use]]), pa.array(place[use]), part.column("node").take(own), part.column("root").take(own), pa.array(n[owner[use]].astype(np.int64))], ["shingle", "place", "node", "root", "n"])
 
-    return sets.select("node", "root", "shingles").mapInArrow(pick, "shingle long, place long, node long, root long, n long")
+    return sets.select("node", "root", "shingles").mapInArrow(lean(pick), "shingle long, place long, node long, root long, n long")
 
 
 def pairs_apart(sets: DataFrame, percent: int) -> DataFrame:
@@ -205,7 +206,7 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 85) -> DataFr
             hashes, first = shingle_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))], ["node", "shingles"])
 
-    full = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "node long, shingles array<long>"), "shingles")
+    full = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(lean(sets), "node long, shingles array<long>"), "shingles")
 
     def linked(pairs: DataFrame) -> DataFrame:
         tested = pairs.join(full.toDF("a", "of_a"), "a").join(full.toDF("b", "of_b"), "b")

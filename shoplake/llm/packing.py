@@ -15,8 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.context import read_table
+from shoplake.llm.memory import lean
 from shoplake.llm.textbytes import slices
-from shoplake.llm.tokens import BATCH_BYTES, encoder, tokenizer_path
+from shoplake.llm.tokens import BATCH_BYTES, ENCODING, encoder, tokenizer_path
 
 LENGTH = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -43,7 +44,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGT
             sums = [zlib.crc32(raw[4 * b : 4 * (b + k)]) for b, k in zip(begins.tolist(), sizes_of.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(piece * length), pa.array(sizes_of), pa.array(sums, pa.int64())], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(lean(cut, ENCODING), PIECES)
 
 
 def place(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +91,7 @@ def pack(pieces: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
         sequence += TaskContext.get().partitionId() << 40
         yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches()
 
-    return pieces.repartition(groups).mapInArrow(pack_group, f"{PIECES}, sequence_id long, offset long")
+    return pieces.repartition(groups).mapInArrow(lean(pack_group), f"{PIECES}, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

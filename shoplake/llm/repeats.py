@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.context import read_table
+from shoplake.llm.memory import lean
 from shoplake.llm.storage import stored
 from shoplake.llm.suffixes import maximal_repeats
 from shoplake.llm.textbytes import flat, gram_hashes, prefix_sums, slices, span_hashes
@@ -165,7 +166,7 @@ def _search(docs: DataFrame, finish, schema: T.StructType) -> DataFrame:
         for batch in slices(batches):
             yield _packed(stretches(batch.column("text"), batch.column("doc").to_numpy(), batch.column("copy").to_numpy()), 16 * parts)
 
-    settled = stored(texts.mapInArrow(cut, PACKED).repartition(parts, "part").mapInArrow(_settle, FINDINGS), "stretches")
+    settled = stored(texts.mapInArrow(lean(cut), PACKED).repartition(parts, "part").mapInArrow(lean(_settle), FINDINGS), "stretches")
     asked = settled.filter(F.col("kind") != REPEAT).groupBy("doc", "copy").agg(F.collect_list(F.struct("kind", "start", "n", "anchor")).alias("asked"))
 
     def fetch(batches):
@@ -196,8 +197,8 @@ def _search(docs: DataFrame, finish, schema: T.StructType) -> DataFrame:
         yield from _compare(x.filter(x.column("bytes").is_valid()).select(["part", "doc", "copy", "start", "bytes"]) for x in batches)
         yield from _settle(x.filter(x.column("stretches").is_valid()) for x in batches)
 
-    fetched = texts.join(asked, ["doc", "copy"]).mapInArrow(fetch, "part int, doc long, copy int, start int, bytes binary, stretches binary")
-    more = fetched.repartition(parts, "part").mapInArrow(resolve, FINDINGS)
+    fetched = texts.join(asked, ["doc", "copy"]).mapInArrow(lean(fetch), "part int, doc long, copy int, start int, bytes binary, stretches binary")
+    more = fetched.repartition(parts, "part").mapInArrow(lean(resolve), FINDINGS)
     spans = settled.union(more).filter(F.col("kind") == REPEAT).groupBy(F.col("doc").alias(OWN[0]), F.col("copy").alias(OWN[1])).agg(F.collect_set(F.struct("start", "n")).alias(OWN[2]))
 
     def merge(batches):
@@ -218,7 +219,7 @@ def _search(docs: DataFrame, finish, schema: T.StructType) -> DataFrame:
             yield finish(batch.select([x for x in batch.schema.names if x not in OWN]), column)
 
     keyed = docs.select(*(k.alias(own) for k, own in zip(key, OWN, strict=False)), *docs.columns)
-    return keyed.join(spans, list(OWN[:2]), "left").mapInArrow(merge, schema)
+    return keyed.join(spans, list(OWN[:2]), "left").mapInArrow(lean(merge), schema)
 
 
 def find_repeats(docs: DataFrame, name: str = "repeats") -> DataFrame:

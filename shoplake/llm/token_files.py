@@ -21,9 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.context import read_table
+from shoplake.llm.memory import lean
 from shoplake.llm.storage import new_folder, opened, put
 from shoplake.llm.textbytes import slices
-from shoplake.llm.tokens import BATCH_BYTES, encoder, tokenizer_path
+from shoplake.llm.tokens import BATCH_BYTES, ENCODING, encoder, tokenizer_path
 
 MAGIC = b"RANKTOK1"
 FILE_TOKENS = 8_000_000  # a file is closed after the batch that reaches this
@@ -115,7 +116,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         yield pa.RecordBatch.from_arrays([pa.array(list(x), kind) for x, kind in zip(zip(*written, strict=True) if written else [()] * 4, (pa.int32(), pa.int32(), pa.string(), pa.int64()), strict=True)], ["part", "file", "address", "tokens"])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = ordered.mapInArrow(write, "part int, file int, address string, tokens long").collect()  # a row for each file
+    files = ordered.mapInArrow(lean(write, ENCODING), "part int, file int, address string, tokens long").collect()  # a row for each file
     return [(x.address, x.tokens) for x in sorted(files)]
 
 
@@ -135,7 +136,7 @@ def read_token_files(spark: SparkSession, files: list[tuple[str, int]]) -> DataF
 
     starts = np.cumsum([0, *(n for _, n in files)]).tolist()
     listed = spark.createDataFrame([(address, start) for (address, _), start in zip(files, starts, strict=False)], "address string, start long")
-    return listed.repartition(max(1, len(files))).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return listed.repartition(max(1, len(files))).mapInArrow(lean(read), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,6 @@ tokenizer isn't such a one.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 
@@ -18,11 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from shoplake.llm.memory import kept
 from shoplake.llm.textbytes import flat
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-KNOWN_PIECES = 400_000  # distinct pieces kept; beyond that only those of the current texts stay
+ENCODING = "token ids"  # kind of the steps that use an encoder
+KNOWN_PIECES = 250_000  # distinct pieces kept; beyond that only those of the current texts stay
 BATCH_BYTES = 3 << 20  # text to encode at once; more of it repeats more pieces
 
 SPACE, LETTER, MARK, OTHER = range(4)
@@ -40,10 +41,9 @@ def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@functools.cache
 def encoder(path: str) -> Encoder:
-    """One encoder for each worker process, kept from task to task."""
-    return Encoder(path)
+    """One encoder for each worker process, kept from task to task of the same kind."""
+    return kept(ENCODING, path, Encoder)
 
 
 class Encoder:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.context import read_table
+from shoplake.llm.memory import lean, release
 from shoplake.llm.textbytes import ASCII_SEPARATORS, gram_hashes, words_table, mixed, prefix_sums, slices, words
 
 SIZES = (3, 4, 5)
@@ -122,6 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Model
     if not 0 < toxic.sum() < len(toxic):
         return Model(np.zeros(1 << BITS), 0.0 if toxic.sum() else -3.0)
     model = train(sample.column("text").combine_chunks(), toxic)
+    release()
     n = sum(sizes.values())
     share = sum(k for label, k in sizes.items() if label > 0) / n
     model.bias += float(np.log(share / (1 - share) * (1 - toxic.mean()) / toxic.mean()))  # as common as in the whole table
@@ -137,7 +139,7 @@ def with_toxicity(docs: DataFrame, model: Model, name: str = "toxicity") -> Data
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.scores(batch.column("text")))], [*batch.schema.names, name])
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema, T.StructField(name, T.DoubleType())]))
+    return docs.mapInArrow(lean(score), T.StructType([*docs.schema, T.StructField(name, T.DoubleType())]))
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
