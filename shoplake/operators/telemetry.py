@@ -55,6 +55,15 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(time != "", F.concat(time, F.regexp_replace(zone, r"^([+-]\d{2}):?(\d{2})?$", "$1:$2"))).try_cast("timestamp")
 
 
+def computed(rows: DataFrame) -> DataFrame:
+    """The same rows, with their columns computed before any filter that follows.
+
+    Spark moves filters down to the scan and writes out there the whole expression of each column
+    that they name. For columns read from a parsed document that means parsing it again and again.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def read_outer(fields: Column) -> list[Column]:
     """event_ts, beat, host, metricset read from a document's top-level fields."""
     ts_text = variant_string(_field(fields, "@timestamp"))
@@ -90,8 +99,8 @@ def expand_json_message(scanned: DataFrame) -> DataFrame:
     """Merge the JSON object held in ``message`` into the document; inner fields win.
 
     Only decodable documents (doc_ok) are expanded. A missing message leaves the document
-    as it is; a message that is not one JSON object leaves it as it is and sets
-    ``message_error``. The merge is top-level: an inner object replaces an outer one.
+    as it is, and so does one that is JSON null; a message that is anything else but one JSON object
+    leaves it as it is and sets ``message_error``. The merge is top-level: an inner object replaces an outer one.
     """
     docs = scanned.where("doc_ok")
     outer = F.col("_fields")
@@ -107,7 +116,7 @@ def expand_json_message(scanned: DataFrame) -> DataFrame:
         "offset",
         "arrival_ts",
         merged.alias("_fields"),
-        (message.isNotNull() & ~inner_ok).alias("message_error"),
+        (message.isNotNull() & ~F.coalesce(F.is_variant_null(message), F.lit(False)) & ~inner_ok).alias("message_error"),
     )
     return expanded.select(
         "topic",
@@ -130,7 +139,7 @@ def drop_foreign_events(expanded: DataFrame, beat: str = "metricbeat", host: str
                         topic: str = "airflow-system-metrics") -> DataFrame:
     """Keep a topic's documents unless both the agent and the host differ from the expected ones."""
     keep = F.coalesce(F.col("beat") == F.lit(beat), F.lit(False)) | F.coalesce(F.col("host") == F.lit(host), F.lit(False))
-    return expanded.where((F.col("topic") == topic) & keep)
+    return computed(expanded.where(F.col("topic") == topic).select(*EXPANDED_COLUMNS)).where(keep)
 
 
 def index_name(topic: Column, index_time: Column) -> Column:
@@ -188,10 +197,9 @@ def index_daily_counts(rows: DataFrame) -> DataFrame:
 def cpu_samples(expanded: DataFrame) -> DataFrame:
     """Host CPU load samples: cpu documents with an event time, a host and a numeric total."""
     pct = variant_number(_nested(F.col("_fields"), "system", "$.cpu.total.pct"))
-    rows = expanded.where(F.col("metricset") == "cpu").select(
-        "topic", "partition", "offset", "arrival_ts", "event_ts", "host", pct.alias("pct")
-    )
-    return rows.where(F.col("event_ts").isNotNull() & F.col("host").isNotNull() & F.col("pct").isNotNull())
+    rows = computed(expanded.select("topic", "partition", "offset", "arrival_ts", "event_ts", "host", "metricset", pct.alias("pct")))
+    cpu = rows.where(F.col("metricset") == "cpu").drop("metricset")
+    return cpu.where(F.col("event_ts").isNotNull() & F.col("host").isNotNull() & F.col("pct").isNotNull())
 
 
 def host_cpu_percentiles_approx(samples: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -206,7 +214,7 @@ def host_cpu_percentiles_approx(samples: DataFrame, accuracy: int = 1000) -> Dat
 
 def late_report(expanded: DataFrame, limit_seconds: int = 600) -> DataFrame:
     """Documents that arrived more than ``limit_seconds`` after their event, per topic and arrival day."""
-    keyed = expanded.select("topic", "partition", "offset", "arrival_ts", "event_ts")
+    keyed = computed(expanded.select("topic", "partition", "offset", "arrival_ts", "event_ts"))
     once = keyed.where(F.col("event_ts").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
     delay = (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000)
     late = once.withColumn("_delay", delay).where(F.col("_delay") > limit_seconds)

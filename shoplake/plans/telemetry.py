@@ -100,9 +100,7 @@ def expand_json_message(spark: SparkSession, base: str) -> DataFrame:
 def drop_foreign_events(
     spark: SparkSession, base: str, beat: str = "metricbeat", host: str = DEFAULT_EXPECTED_HOST
 ) -> DataFrame:
-    return telemetry.drop_foreign_events(_expanded(spark, base), beat=beat, host=host).select(
-        *telemetry.EXPANDED_COLUMNS
-    )
+    return telemetry.drop_foreign_events(_expanded(spark, base), beat=beat, host=host)
 
 
 def index_daily_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -268,7 +266,7 @@ WITH v AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS doc FROM tele
 m AS (SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS ok FROM v),
 x AS (
     SELECT *,
-           coalesce(ok AND json_exists(doc, '$.message'), false) AS has_msg,
+           coalesce(ok AND json_type(doc, '$.message') <> 'NULL', false) AS has_msg,
            CASE WHEN json_type(doc, '$.message') = 'VARCHAR' THEN json_extract_string(doc, '$.message') END AS msg
     FROM m
 ),

@@ -71,3 +71,9 @@ def test_spread_only_touches_small_inputs(spark, capsys):
     assert "RoundRobinPartitioning" in plan_text(spread(small), capsys)
     assert "RoundRobinPartitioning" not in plan_text(spread(large), capsys)
     assert spread(large) is large
+
+
+@pytest.mark.parametrize("query", [telemetry.late_telemetry_report, telemetry.host_cpu_percentiles_approx, telemetry.drop_foreign_events])
+def test_documents_are_not_parsed_again_for_each_filter(spark, data_dir, query):
+    plan = query(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") <= 12

@@ -29,6 +29,7 @@ def test_scan_and_expand(spark):
         ("kafka-system-metrics", 0, 5, T0, '{"@timestamp": "nope", "host": {"name": 7}'),  # truncated
         ("kafka-system-metrics", 0, 6, T0, "[1, 2]"),
         ("kafka-system-metrics", 0, 7, T0, json.dumps({"@timestamp": 5, "host": {"name": 7}})),
+        ("airflow-system-metrics", 0, 8, T0, doc(message=None)),
     ]
     scanned = telemetry.json_topic_scan(messages(spark, rows))
     s = {r.offset: r for r in scanned.collect()}
@@ -36,12 +37,13 @@ def test_scan_and_expand(spark):
     assert not s[5].doc_ok and s[5].event_ts is None and not s[6].doc_ok
     assert s[7].doc_ok and s[7].event_ts is None and s[7].host is None
     e = {r.offset: r for r in telemetry.expand_json_message(scanned).collect()}
-    assert set(e) == {1, 2, 3, 4, 7}
+    assert set(e) == {1, 2, 3, 4, 7, 8}
     assert e[1].message_error is False and json.loads(e[1].doc) == json.loads(doc())
     merged = json.loads(e[2].doc)
     assert merged["host"] == {"name": "inner"} and merged["extra"] == 1 and "message" in merged
     assert e[2].host == "inner" and e[2].message_error is False
     assert e[3].message_error is True and e[4].message_error is True and e[3].host == "h1"
+    assert e[8].message_error is False and json.loads(e[8].doc) == json.loads(doc(message=None))  # JSON null is no message
     idx = {r.offset: r for r in telemetry.index_rows(scanned).collect()}
     assert idx[1].index_name == "airflow-metrics-2024.12.30"
     assert idx[5].index_name == "kafka-metrics-2024.12.30" and idx[5].message_error and idx[5].doc.startswith('{"@timestamp"')
