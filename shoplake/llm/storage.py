@@ -7,8 +7,10 @@ They take any address that `pyarrow.fs` knows (a local path, file://, hdfs://, s
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +46,10 @@ def opened(address: str):
     """The file as a stream of bytes."""
     files, path = fs.FileSystem.from_uri(address)
     return files.open_input_stream(path, compression=None)
+
+
+def read_blocks(addresses: list[str]) -> Iterator[pa.Table]:
+    """The tables of some Parquet files that Spark has stored, one at a time."""
+    for address in addresses:
+        files, path = fs.FileSystem.from_uri(address)
+        yield pq.read_table(path, filesystem=files, partitioning=None)
