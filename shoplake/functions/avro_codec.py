@@ -2,7 +2,7 @@
 
 This module runs inside Spark tasks (through ``mapInArrow``), so it depends only on NumPy
 and pyarrow, and is shipped to executors by value. It handles exactly the record shapes in
-``shoplake.schemas``: strings, 32-bit floats, and unions of null with a string, a float or a
+``shoplake.schemas``: strings, floats of 32 or 64 bits, and unions of null with a string, a float or a
 date. Values are framed as one zero byte, a 4-byte big-endian schema id, then one record.
 
 A batch is decoded through its Arrow buffers: one cursor per message moves from field to
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 
 FRAME_HEADER_BYTES = 5
 MAX_VARINT_BYTES = 10
+REQUIRED = ("string", "float", "double")  # kinds without a null branch
 
 
 class _Cursors:
@@ -83,11 +84,11 @@ class _Cursors:
         text = pa.StringArray.from_buffers(len(size), *buffers[1:])
         return pc.if_else(pa.array(wanted & self.good), text, pa.scalar(None, pa.string()))
 
-    def floats(self, wanted: np.ndarray) -> pa.Array:
-        begin, size = self._take(wanted, np.where(wanted, 4, 0))
-        begin = np.where(size == 4, begin, 0)
-        value = np.ndarray(len(self.data) - 3, "<f4", self.data, strides=(1,))[begin]
-        return pa.array(value, pa.float32(), mask=size != 4)
+    def floats(self, wanted: np.ndarray, width: int = 4) -> pa.Array:
+        begin, size = self._take(wanted, np.where(wanted, width, 0))
+        begin = np.where(size == width, begin, 0)
+        value = np.ndarray(len(self.data) - width + 1, f"<f{width}", self.data, strides=(1,))[begin]
+        return pa.array(value, mask=size != width)
 
     def dates(self, wanted: np.ndarray) -> pa.Array:
         days = self.longs(wanted)
@@ -112,9 +113,9 @@ def decode_values(values: pa.Array, fields: list[tuple[str, str]]) -> tuple[list
         if kind == "date_union":
             branch = cursors.branches(3)
             columns.append([cursors.strings(branch == 1), cursors.dates(branch == 2)])
-        elif kind in ("string", "float", "opt_string", "opt_float"):
+        elif kind.removeprefix("opt_") in ("string", "float", "double"):
             wanted = cursors.branches(2) == 1 if kind.startswith("opt_") else everywhere
-            columns.append(cursors.strings(wanted) if kind.endswith("string") else cursors.floats(wanted))
+            columns.append(cursors.strings(wanted) if kind.endswith("string") else cursors.floats(wanted, 8 if kind.endswith("double") else 4))
         else:
             raise ValueError(f"unknown field kind {kind}")
     cursors.good &= cursors.at == cursors.end  # nothing may be left over
@@ -157,11 +158,16 @@ def _varints(numbers: pa.Array, before: bytes = b"") -> pa.Array:
 
 def _encoded(column: pa.Array, kind: str) -> list[pa.Array]:
     """Parts that, joined, are a column's bytes in each record; null where a required value is."""
-    branch = b"" if kind in ("string", "float") else b"\x02"
-    if pa.types.is_floating(column.type) or kind.endswith("float"):
-        number = column.cast(pa.float32(), safe=False)
-        raw = pa.py_buffer(pc.fill_null(number, 0.0).to_numpy().astype("<f4"))
-        parts = [pa.FixedSizeBinaryArray.from_buffers(pa.binary(4), len(column), [None, raw]).cast(pa.binary())]
+    branch = b"" if kind in REQUIRED else b"\x02"
+    if pa.types.is_struct(column.type):  # a decoded date union: each value keeps its kind
+        text, date = column.flatten()
+        parts = _encoded(text, kind)
+        return [pc.if_else(date.is_valid(), _encoded(date, kind)[0], parts[0]), *parts[1:]]
+    if pa.types.is_floating(column.type) or kind.endswith(("float", "double")):
+        width = 8 if kind.endswith("double") else 4
+        number = column.cast(pa.float64() if width == 8 else pa.float32(), safe=False)
+        raw = pa.py_buffer(pc.fill_null(number, 0.0).to_numpy().astype(f"<f{width}"))
+        parts = [pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(column), [None, raw]).cast(pa.binary())]
         parts[0] = _only(parts[0], column.is_valid())
         parts.insert(0, pa.repeat(pa.scalar(branch, pa.binary()), len(column)))
     elif pa.types.is_date(column.type):
@@ -169,7 +175,7 @@ def _encoded(column: pa.Array, kind: str) -> list[pa.Array]:
     else:
         text = column.cast(pa.string()).cast(pa.binary())
         parts = [_varints(pc.binary_length(text), branch), text]
-    if kind in ("string", "float"):
+    if kind in REQUIRED:
         return parts
     first = pc.if_else(column.is_valid(), parts[0], pa.scalar(b"\x00", pa.binary()))  # the null branch
     return [first, *(pc.fill_null(x, b"") for x in parts[1:])]
@@ -186,8 +192,8 @@ def encode_batches(batches, fields: list[tuple[str, str]], schema_id: int, keep:
         n = batch.num_rows
         parts, error = [pa.repeat(pa.scalar(frame, pa.binary()), n)], pa.nulls(n, pa.string())
         for name, kind in fields:
-            column = batch.column(name) if name in batch.schema.names else pa.nulls(n, pa.float32() if kind.endswith("float") else pa.string())
-            if kind in ("string", "float"):
+            column = batch.column(name) if name in batch.schema.names else pa.nulls(n, pa.float32() if kind.endswith(("float", "double")) else pa.string())
+            if kind in REQUIRED:
                 error = pc.if_else(pc.and_(column.is_null(), error.is_null()), f"required field {name} is null", error)
             if kind.endswith("float"):
                 large = pc.and_(pc.is_inf(column.cast(pa.float32(), safe=False)), pc.is_finite(column))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.functions import avro_codec
-from shoplake.schemas import ENTITY_FIELDS, staged_schema
+from shoplake.schemas import ENTITY_FIELDS, record_schema
 
 # Executors may not have this package installed: ship the codec with the task.
 cloudpickle.register_pickle_by_value(avro_codec)
@@ -48,17 +48,21 @@ def unframe_messages(messages: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame, entity: str, keep: list[str] | None = None) -> DataFrame:
-    """Decode ``value`` with the entity's record schema, skipping the 5-byte frame unchecked.
+    """Decode ``value`` with the entity's record schema; see ``decode_records``."""
+    return decode_records(messages, ENTITY_FIELDS[entity], keep)
+
+
+def decode_records(messages: DataFrame, fields: list[tuple[str, str]], keep: list[str] | None = None) -> DataFrame:
+    """Decode ``value`` as a record of these fields, skipping the 5-byte frame unchecked.
 
     Returns ``keep`` columns, the record's fields in wire order, and ``decode_error``:
     ``null_value``, ``short_value`` or ``bad_record`` for messages whose fields are all null.
     """
     keep = list(keep or [])
-    fields = ENTITY_FIELDS[entity]
     source = messages.select(*keep, "value") if "value" not in keep else messages.select(*keep)
     out_schema = T.StructType(
         [source.schema[name] for name in keep]
-        + list(staged_schema(entity).fields)
+        + list(record_schema(fields).fields)
         + [T.StructField("decode_error", T.StringType(), True)]
     )
     body = functools.partial(avro_codec.decode_batches, fields=fields, value_column="value", keep=keep)
@@ -66,13 +70,17 @@ def decode_messages(messages: DataFrame, entity: str, keep: list[str] | None = N
 
 
 def encode_rows(rows: DataFrame, entity: str, schema_id: int = 1, keep: list[str] | None = None) -> DataFrame:
-    """Encode rows as framed records of the entity's schema, binding fields by name.
+    """Encode rows as framed records of the entity's schema; see ``encode_records``."""
+    return encode_records(rows, ENTITY_FIELDS[entity], schema_id, keep)
+
+
+def encode_records(rows: DataFrame, fields: list[tuple[str, str]], schema_id: int, keep: list[str] | None = None) -> DataFrame:
+    """Encode rows as framed records of these fields, bound by name.
 
     Returns ``keep`` columns, ``value`` (null for rows the schema cannot hold) and
     ``encode_error``.
     """
     keep = list(keep or [])
-    fields = ENTITY_FIELDS[entity]
     present = [name for name, _ in fields if name in rows.columns]
     source = rows.select(*dict.fromkeys(keep + present))
     out_schema = T.StructType(

@@ -9,7 +9,7 @@ quotes and any Unicode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Name prefixes of the metrics a snapshot keeps (the duration prefix ends in '_', so it
@@ -175,3 +175,56 @@ def task_outcomes_latest(samples: DataFrame, metric: str = "af_agg_ti_finish") -
         F.max_by(F.struct("value", "ts"), F.struct("ts", "scrape_id", "line_no")).alias("_l")
     )
     return latest.select(*label_cols, "_l.value", "_l.ts")
+
+
+START, FINISH = "af_agg_ti_start", "af_agg_ti_finish"
+RUNS, DURATION = "af_agg_dag_task_duration_count", "af_agg_dag_task_duration_sum"
+
+
+def counter_increases(samples: DataFrame) -> DataFrame:
+    """How much each counter rose per UTC day: name, labels, day, increase.
+
+    A series is one name with one set of labels, its samples in order of ts, scrape_id and line_no. A value
+    below the one before means that the exporter restarted and counted up from 0; the first sample of all
+    adds nothing. Infinite values are no samples.
+
+    A series' history is compared day by day, and the days are joined by their first and last samples. So the
+    work of one task doesn't grow with the age of a series.
+    """
+    pairs = F.array_sort(F.map_entries("labels"))
+    finite = samples.where(F.abs("value") < float("inf")).select(
+        "name", pairs.alias("series"), F.to_date(F.to_utc_timestamp("ts", F.current_timezone())).alias("day"),
+        F.struct("ts", "scrape_id", "line_no").alias("at"), "value",
+    )
+
+    def rise(value: Column, before: Column) -> Column:
+        return F.when(before.isNull(), F.lit(0.0)).when(value < before, value).otherwise(value - before)
+
+    within = Window.partitionBy("name", "series", "day").orderBy("at")
+    days = finite.withColumn("rise", rise(F.col("value"), F.lag("value").over(within))).groupBy("name", "series", "day").agg(
+        F.sum("rise").alias("within"), F.min_by("value", "at").alias("first"), F.max_by("value", "at").alias("last")
+    )
+    before = F.lag("last").over(Window.partitionBy("name", "series").orderBy("day"))
+    return days.select("name", F.map_from_entries("series").alias("labels"), "day", (F.col("within") + rise(F.col("first"), before)).alias("increase"))
+
+
+def task_report_daily(samples: DataFrame) -> DataFrame:
+    """Per UTC day and task: runs started, succeeded and failed, and the mean duration of those that were timed.
+
+    A day with samples of a task but no increase is a row of zeros; mean_duration is null if no run was timed.
+    """
+    names = [START, FINISH, RUNS, DURATION]
+    rises = counter_increases(samples.where(F.col("name").isin(names)))
+    label = lambda key: F.try_element_at("labels", F.lit(key))
+
+    def total(name: str, state: str | None = None) -> Column:
+        own = F.col("name") == name
+        return F.coalesce(F.sum(F.when(own if state is None else own & (label("state") == state), F.col("increase"))), F.lit(0.0))
+
+    keys = ["airflow_id", "dag_id", "task_id"]
+    report = rises.groupBy("day", *(label(k).alias(k) for k in keys)).agg(
+        total(START).alias("started"), total(FINISH, "success").alias("succeeded"), total(FINISH, "failed").alias("failed"),
+        total(RUNS).alias("timed_runs"), total(DURATION).alias("_duration"),
+    )
+    mean = F.when(F.col("timed_runs") != 0, F.try_divide("_duration", "timed_runs"))
+    return report.withColumn("mean_duration", mean).drop("_duration")

@@ -81,6 +81,10 @@ def task_outcomes_latest(spark: SparkSession, base: str) -> DataFrame:
     return exposition.task_outcomes_latest(metric_samples(spark, base))
 
 
+def task_report_daily(spark: SparkSession, base: str) -> DataFrame:
+    return exposition.task_report_daily(metric_samples(spark, base))
+
+
 def _scanned(spark: SparkSession, base: str) -> DataFrame:
     return telemetry.json_topic_scan(spread(read_table(spark, base, "telemetry_messages")))
 
@@ -381,3 +385,23 @@ SELECT scrape_id, name, CAST(min(line_no) AS INTEGER) AS first_line_no,
 FROM ({METRIC_SAMPLES_SQL})
 GROUP BY scrape_id, name
 """
+
+TASK_REPORT_DAILY_SQL = f"""
+WITH rises AS (
+    SELECT CAST(ts AS DATE) AS day, name, labels,
+           CASE WHEN lag(value) OVER w IS NULL THEN 0 WHEN value < lag(value) OVER w THEN value ELSE value - lag(value) OVER w END AS rise
+    FROM ({METRIC_SAMPLES_SQL})
+    WHERE name IN ('{exposition.START}', '{exposition.FINISH}', '{exposition.RUNS}', '{exposition.DURATION}') AND isfinite(value)
+    WINDOW w AS (PARTITION BY name, list_sort(map_entries(labels)) ORDER BY ts, scrape_id, line_no)
+),
+report AS (
+    SELECT day, labels['airflow_id'] AS airflow_id, labels['dag_id'] AS dag_id, labels['task_id'] AS task_id,
+           coalesce(sum(rise) FILTER (WHERE name = '{exposition.START}'), 0) AS started,
+           coalesce(sum(rise) FILTER (WHERE name = '{exposition.FINISH}' AND labels['state'] = 'success'), 0) AS succeeded,
+           coalesce(sum(rise) FILTER (WHERE name = '{exposition.FINISH}' AND labels['state'] = 'failed'), 0) AS failed,
+           coalesce(sum(rise) FILTER (WHERE name = '{exposition.RUNS}'), 0) AS timed_runs,
+           coalesce(sum(rise) FILTER (WHERE name = '{exposition.DURATION}'), 0) AS duration
+    FROM rises GROUP BY ALL
+)
+SELECT * EXCLUDE (duration), CASE WHEN timed_runs <> 0 THEN duration / timed_runs END AS mean_duration FROM report
+"""

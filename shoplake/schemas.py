@@ -66,12 +66,19 @@ _SPARK_TYPE = {
     "date_union": DATE_UNION,
     "float": T.FloatType(),
     "opt_float": T.FloatType(),
+    "double": T.DoubleType(),
+    "opt_double": T.DoubleType(),
 }
 
 
+def record_schema(fields: list[tuple[str, str]]) -> T.StructType:
+    """Spark schema of decoded records with these fields, in wire order."""
+    return T.StructType([T.StructField(n, _SPARK_TYPE[k], True) for n, k in fields])
+
+
 def staged_schema(entity: str) -> T.StructType:
     """Spark schema of an entity's staged (decoded) records, in wire order."""
-    return T.StructType([T.StructField(n, _SPARK_TYPE[k], True) for n, k in ENTITY_FIELDS[entity]])
+    return record_schema(ENTITY_FIELDS[entity])
 
 
 def staged_columns(entity: str) -> list[str]:
