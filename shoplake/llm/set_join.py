@@ -31,6 +31,8 @@ from shoplake.llm.textbytes import mixed, slices
 
 SET = ["set_a", "set_b", "n"]
 TURNS = 6  # at most, before the rest is settled by the sets' own choice of segments
+SKETCH = 8
+SKETCHES = [f"sketch_{k}" for k in range(SKETCH)]
 FILTER_BITS = 23  # of the filter that tells which segments are asked for
 
 
@@ -87,15 +89,16 @@ def segments(hashes: np.ndarray, first: np.ndarray, band: np.ndarray, percent: i
 
 
 def sides(hashes: np.ndarray, first: np.ndarray, percent: int):
-    """The sets' segments in their own band, then those in the next smaller band with the sets that may have partners there."""
+    """The sets' segments in their own band, then those in the next smaller band, each with the sets it has and their bands.
+
+    Empty sets have none, and only some may have partners in a smaller band.
+    """
     low, high, _ = bands(percent)
     n = np.diff(first)
-    band = np.searchsorted(low, n, "right") - 1
-    yield np.arange(len(n)), band, segments(hashes, first, band, percent)
-    down = np.flatnonzero((band > 0) & (100 * high[band - 1] >= percent * n))
-    use = np.zeros(len(n), bool)
-    use[down] = True
-    yield down, band[down] - 1, segments(hashes[np.repeat(use, n)], np.concatenate([[0], np.cumsum(n[down])]), band[down] - 1, percent)
+    own = np.searchsorted(low, n, "right") - 1
+    for use, band in ((n > 0, own), ((own > 0) & (100 * high[own - 1] >= percent * n), own - 1)):
+        which = np.flatnonzero(use)
+        yield which, band[which], segments(hashes[np.repeat(use, n)], np.concatenate([[0], np.cumsum(n[which])]), band[which], percent)
 
 
 def allot(costs: np.ndarray, sizes: np.ndarray, needed: int) -> np.ndarray:
@@ -124,36 +127,49 @@ def _sets(batch: pa.RecordBatch, size: int = 500):
         yield part, lists.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
 
 
+def sketches(hashes: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
+    """SKETCH words of 64 bits for each set, each bit the parity of the shingles that fall to it.
+
+    Two sketches differ in no more bits than their sets do in shingles.
+    """
+    n, width = len(first) - 1, 64 * SKETCH
+    bits = np.bincount(np.repeat(np.arange(n), np.diff(first)) * width + (hashes & np.uint64(width - 1)).astype(np.int64), minlength=n * width) & 1
+    words = np.packbits(bits.astype(np.uint8)).view(np.int64).reshape(n, SKETCH)
+    return {x: words[:, k] for k, x in enumerate(SKETCHES)}
+
+
 def _rows(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for k, x in columns.items()})
 
 
-def equal_segments(sets: DataFrame, percent: int) -> DataFrame:
-    """A row for each segment of each set (node, n, shingles); `own` if it is one of the set's own band."""
+def _lists(which: np.ndarray, found: Segments, n: int) -> pa.Array:
+    """The keys of each of `n` sets, for those that have any."""
+    size = np.zeros(n, np.int64)
+    size[which] = np.diff(found.first)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()), pa.array(found.keys.view(np.int64)))
 
-    def cut(batches):
-        for batch in batches:
-            for part, hashes, first in _sets(batch):
-                for own, (which, _, found) in zip((True, False), sides(hashes, first, percent), strict=True):
-                    row = np.repeat(which, np.diff(found.first))
-                    yield _rows(key=found.keys, node=part.column("node").to_numpy()[row], n=np.diff(first)[row], own=np.full(len(row), own))
 
-    return sets.select("node", "shingles").mapInArrow(lean(cut), "key long, node long, n long, own boolean")
+def may_be_similar(percent: int) -> str:
+    """For sets a and b of different classes; false only for those that can't be similar."""
+    differ = " + ".join(f"bit_count(a.{x} ^ b.{x})" for x in SKETCHES)
+    return f"a.root <> b.root and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) and {100 + percent} * ({differ}) <= {100 - percent} * (a.n + b.n)"
 
 
-def pairs_apart(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that may be similar, of sets in different classes: all that are, and few others.
+def pairs_apart(full: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be similar, of sets (node, shingles) in different classes: all that are, and few others.
 
-    `members` are the rows of `equal_segments` with their `root`, in all segments that several classes share.
+    `members` has a row for each set and each of its segments (key, node, n, own, root), wherever several classes share one.
     """
     by_root = members.groupBy("key", "root").agg(F.count("*").alias("same"))
     in_all = by_root.groupBy("key").agg(F.sum("same").alias("all"))
     costs = members.join(by_root, ["key", "root"]).join(in_all, "key").groupBy("node", "root").agg(F.collect_list(F.struct("key", (F.col("all") - F.col("same")).alias("cost"))).alias("costs"))
+    sets = full.join(costs, "node")  # similar sets share a segment, so no others are needed
 
     def ask(batches):
         for batch in batches:
             for part, hashes, first in _sets(batch):
                 n, nodes, roots = np.diff(first), part.column("node").to_numpy(), part.column("root").to_numpy()
+                sketch = sketches(hashes, first)
                 given = [(x.field("key").to_numpy().view(np.uint64), x.field("cost").to_numpy()) for x in (part.column("costs")[k].values for k in range(part.num_rows))]
                 for which, band, found in sides(hashes, first, percent):
                     sizes, asked, met = np.diff(found.bounds), np.zeros(len(found.keys), np.int8), np.zeros(len(found.keys), bool)
@@ -169,34 +185,33 @@ def pairs_apart(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
                     more = np.flatnonzero(asked == 2)
                     fewer, segment = found.without_one(more)
                     for kind, keys, row in ((0, found.keys[met & (asked > 0)], of[met & (asked > 0)]), (1, fewer, of[segment]), (2, found.keys[more], of[more])):
-                        yield _rows(key=keys, kind=np.full(len(row), kind, np.int32), a=nodes[row], root_a=roots[row], n_a=n[row])
+                        yield _rows(key=keys, kind=np.full(len(row), kind, np.int32), node=nodes[row], root=roots[row], n=n[row], **{k: x[row] for k, x in sketch.items()})
 
-    asked = stored(sets.join(costs, "node").select("node", "root", "shingles", "costs").mapInArrow(lean(ask), "key long, kind int, a long, root_a long, n_a long"), "asked-segments")
-    # a bit for each hash of a segment that is asked for by its neighbours; with many of them more rows pass, never fewer
+    schema = "key long, kind int, node long, root long, n long, " + ", ".join(f"{x} long" for x in SKETCHES)
+    asked = stored(sets.select("node", "root", "shingles", "costs").mapInArrow(lean(ask), schema), "asked-segments")
+    # a bit for each hash of a segment that is asked for; with many of them more rows pass, never fewer
     bit = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
     bits = np.zeros(1 << FILTER_BITS >> 3, np.uint8)
-    for row in asked.filter("kind > 0").groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect():
+    for row in asked.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect():
         bits[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
     shared = sets.sparkSession.sparkContext.broadcast(bits)
 
     def answer(batches):
         for batch in batches:
             for part, hashes, first in _sets(batch):
-                _, _, found = next(sides(hashes, first, percent))
+                which, _, found = next(sides(hashes, first, percent))
+                nodes, roots, sketch = part.column("node").to_numpy(), part.column("root").to_numpy(), sketches(hashes, first)
                 fewer, segment = found.without_one(np.arange(len(found.keys)))
-                of = np.repeat(np.arange(part.num_rows), np.diff(found.first))
-                for kind, keys, row in ((1, found.keys, of), (2, fewer, of[segment])):
+                of = np.repeat(which, np.diff(found.first))
+                for kind, keys, row in ((0, found.keys, of), (1, found.keys, of), (2, fewer, of[segment])):
                     place = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                     use = shared.value[place >> 3] >> (place & 7) & 1 > 0
-                    yield _rows(key=keys[use], kind=np.full(use.sum(), kind, np.int32), b=part.column("node").to_numpy()[row[use]], n_b=np.diff(first)[row[use]])
+                    row = row[use]
+                    yield _rows(key=keys[use], kind=np.full(len(row), kind, np.int32), node=nodes[row], root=roots[row], n=np.diff(first)[row], **{k: x[row] for k, x in sketch.items()})
 
-    similar = f"a <> b and n_a >= n_b and 100 * n_b >= {percent} * n_a"
-    equal = members.filter("own").select("key", F.lit(0).alias("kind"), F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    pairs = asked.join(equal, ["key", "kind"]).filter(f"root_a <> root_b and {similar}").select("a", "b")
-    if bits.any():
-        neighbours = sets.select("node", "shingles").mapInArrow(lean(answer), "key long, kind int, b long, n_b long")
-        pairs = pairs.union(asked.join(neighbours, ["key", "kind"]).filter(similar).select("a", "b"))
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    answers = sets.select("node", "root", "shingles").mapInArrow(lean(answer), schema)
+    pairs = asked.alias("a").join(answers.alias("b"), ["key", "kind"]).filter("a.n >= b.n").filter(may_be_similar(percent))
+    return pairs.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct()
 
 
 def linked_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -207,41 +222,58 @@ def linked_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     row takes that of documents with equal shingles, or null.
     """
 
-    def cut(batches):
+    def sign(batches):
         for batch in slices(batches):
             hashes, first = shingle_sets(batch.column("text"), size)
             names = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ np.uint64(salt)))])[first] for salt in (0, 77)]
-            columns = [batch.column("doc_id").cast(pa.int64()), *(pa.array(np.diff(x).view(np.int64)) for x in names), pa.array(np.diff(first)), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", *SET, "shingles"])
+            keys = [_lists(which, found, batch.num_rows) for which, _, found in sides(hashes, first, percent)]
+            columns = [batch.column("doc_id").cast(pa.int64()), *(pa.array(np.diff(x).view(np.int64)) for x in names), pa.array(np.diff(first)), *keys]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", *SET, "own", "lower"])
 
-    signed = stored(docs.select("doc_id", "text").mapInArrow(lean(cut), "doc_id long, set_a long, set_b long, n long, shingles array<long>"), "shingles")
+    signed = stored(docs.select("doc_id", "text").mapInArrow(lean(sign), "doc_id long, set_a long, set_b long, n long, own array<long>, lower array<long>"), "segments")
     classes = stored(signed.filter("n > 0").groupBy(*SET).agg(F.min("doc_id").alias("doc_id")), "classes")
     # a doc_id that several rows have stands for one of their sets only
-    sets = signed.join(classes.filter("doc_id is not null"), ["doc_id", *SET], "left_semi").select(F.col("doc_id").alias("node"), "n", "shingles")
+    nodes = signed.join(classes.filter("doc_id is not null"), ["doc_id", *SET], "left_semi")
+    cells = nodes.select(F.col("doc_id").alias("node"), F.col("n").cast("int"), F.size("own").alias("of_own"), F.posexplode(F.concat("own", "lower")).alias("at", "key"))
+    cells = cells.select("key", "node", "n", F.expr("at < of_own").alias("own")).repartition("key")
+    met = cells.groupBy("key").agg(F.count("*").alias("members"), F.bool_or("own").alias("some")).filter("some and members > 1").select("key")
+    members = stored(cells.join(met, "key"), "segments")
+
+    def sets(batches):
+        for batch in slices(batches):
+            hashes, first = shingle_sets(batch.column("text"), size)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64))), *(pa.array(np.ascontiguousarray(x)) for x in sketches(hashes, first).values())], ["node", "shingles", *SKETCHES])
+
+    wanted = stored(members.select(F.col("node").alias("doc_id")).distinct(), "segments")
+    full = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(lean(sets), "node long, shingles array<long>, " + ", ".join(f"{x} long" for x in SKETCHES)), "shingles")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        full = sets.select("node", "shingles")
-        tested = pairs.join(full.toDF("a", "of_a"), "a").join(full.toDF("b", "of_b"), "b")
+        tested = pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(full.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
         common = F.size(F.array_intersect("of_a", "of_b"))
-        return stored(tested.filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), "links")
+        return stored(tested.filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select(*pairs.columns), "links")
 
-    cells = equal_segments(sets, percent)
-    met = cells.groupBy("key").agg(F.count("*").alias("members"), F.bool_or("own").alias("some")).filter("some and members > 1").select("key")
-    members = stored(cells.join(met, "key"), "segments").withColumn("root", F.col("node"))
-    joined = docs.sparkSession.createDataFrame([], "a long, b long")
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    members = members.join(full.drop("shingles"), "node").withColumn("root", F.col("node"))
     for turn in range(TURNS):
-        centre = F.max_by(F.struct("node", "root", "n"), F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("centre")
-        near = f"root <> centre.root and 100 * least(n, centre.n) >= {percent} * greatest(n, centre.n)"
-        pairs = members.join(members.groupBy("key").agg(centre), "key").filter(near)
-        links = linked(pairs.select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct())
-        if links.isEmpty():
+        rows = members.repartition("key")
+        centre = F.max_by(F.struct("node", "root", "n", *SKETCHES), F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("centre")
+        centres = rows.groupBy("key").agg(centre).select("key", "centre.*")
+        pairs = rows.alias("a").join(centres.alias("b"), "key").filter(may_be_similar(percent))
+        low, high = (of(F.struct("a.node", "a.root"), F.struct("b.node", "b.root")) for of in (F.least, F.greatest))
+        pairs = pairs.select(high.alias("high"), low.alias("low")).distinct().select(F.col("high.node").alias("a"), F.col("low.node").alias("b"), F.col("high.root").alias("root_a"), F.col("low.root").alias("root_b"))
+        found = linked(pairs)
+        if found.isEmpty():
             break
-        joined = components(links.union(joined))
-        members = members.drop("root").join(joined.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        links = links.union(found.select("a", "b"))
+        # each class joins the first one that it is linked to; all sets with one root are in one class, but not yet the other way round
+        joins = found.groupBy(F.greatest("root_a", "root_b").alias("root")).agg(F.min(F.least("root_a", "root_b")).alias("new"))
+        joins = joins.join(joins.toDF("new", "newer"), "new", "left").select("root", F.coalesce("newer", "new").alias("new"))
+        members = members.join(joins, "root", "left").withColumn("root", F.coalesce("new", "root")).drop("new")
         apart = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
         members = stored(members.join(apart, "key"), "segments")
     if not members.isEmpty():
-        joined = components(linked(pairs_apart(sets, members, percent)).union(joined))
+        links = links.union(linked(pairs_apart(full.select("node", "shingles"), members.drop(*SKETCHES), percent)))
+    joined = components(links)
     root = classes.join(joined.toDF("doc_id", "root"), "doc_id", "left").select(*SET, F.coalesce("root", "doc_id").alias("component_id"))
     found = signed.select("doc_id", *SET).join(root, SET, "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -80,3 +80,13 @@ def test_odd_and_no_rows(spark, odd_documents, no_documents):
     ids = {(r.doc_id, r.n_shingles): r.component_id for r in got}
     assert ids[0, 0] == 0 and ids[8, 1] == 7 and ids[2, 1] == 2
     assert set_join.linked_documents(no_documents).collect() == []
+
+
+def test_sketches_differ_no_more_than_sets():
+    draw = np.random.default_rng(3)
+    a = np.unique(draw.integers(0, 2**64, 300, np.uint64))
+    for gone in (0, 1, 10, 200):
+        both = np.concatenate([a, a[gone:]])
+        words = np.stack(list(set_join.sketches(both, np.array([0, len(a), len(both)])).values()), 1)
+        differ = sum(int(x).bit_count() for x in (words[0] ^ words[1]).view(np.uint64))
+        assert differ <= gone and (differ > 0) == (gone > 0)
