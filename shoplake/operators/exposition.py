@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.telemetry import computed
+
 # Name prefixes of the metrics a snapshot keeps (the duration prefix ends in '_', so it
 # keeps the _sum and _count series and drops the bare quantile series).
 ALLOWED_PREFIXES = [
@@ -164,6 +166,23 @@ def snapshots(scrapes: DataFrame, by_name: DataFrame) -> DataFrame:
     )
 
 
+def page_snapshots(scrapes: DataFrame) -> DataFrame:
+    """Each page with its `snapshot`, the same as that of ``snapshots``, made from the page's own row alone.
+
+    Nothing is grouped across rows, so it also runs in a stream without state.
+    """
+    lines = F.transform(F.split("body", "\n", -1), lambda x: F.regexp_replace(x, r"\r\z", ""))
+    lines = F.filter(lines, lambda x: ~x.startswith("#") & x.rlike(SAMPLE_LINE) & allowed(F.regexp_extract(x, SAMPLE_LINE, 1), ALLOWED_PREFIXES))
+    samples = F.transform(lines, lambda x: F.struct(
+        F.regexp_extract(x, SAMPLE_LINE, 1).alias("name"),
+        F.struct(parse_labels(F.regexp_extract(x, SAMPLE_LINE, 3)).alias("labels"), parse_value(F.regexp_extract(x, SAMPLE_LINE, 4)).alias("value")).alias("sample"),
+    ))
+    parsed = computed(scrapes.withColumn("_samples", samples))
+    own = lambda name: F.transform(F.filter("_samples", lambda s: s["name"] == name), lambda s: s["sample"])
+    by_name = F.transform(F.array_distinct("_samples.name"), lambda name: F.struct(name, own(name)))
+    return parsed.withColumn("snapshot", F.coalesce(F.to_json(F.map_from_entries(by_name)), F.lit("{}"))).drop("_samples")
+
+
 def task_outcomes_latest(samples: DataFrame, metric: str = "af_agg_ti_finish") -> DataFrame:
     """Latest task-finish counter per (airflow_id, dag_id, task_id, state) label values."""
     rows = samples.where(F.col("name") == metric)

@@ -78,6 +78,22 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
 
 
+def drain(queries: list[StreamingQuery]) -> None:
+    """Let running queries work off all input, in the order in which they feed each other, then stop them.
+
+    If any of them fails, all are stopped and its error is raised.
+    """
+    try:
+        for query in queries:
+            query.processAllAvailable()
+            for other in queries:
+                if other.exception() is not None:
+                    raise RuntimeError(f"stream {other.name or other.id} failed: {other.exception()}")
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def start_parquet_append(
     df: DataFrame, path: str, checkpoint: str, name: str | None = None, trigger: dict | None = None,
     partition_by: list[str] | None = None,

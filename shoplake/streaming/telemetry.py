@@ -263,3 +263,39 @@ def metric_snapshot_stream(spark: SparkSession, base: str, trigger: dict | None
         ]
     )
     return read_changelog(spark, f"{out}/messages", schema).drop("batch_id")
+
+
+MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+
+def scrapes_to_index(spark: SparkSession, base: str) -> DataFrame:
+    """Metrics pages sent as snapshots to the statsd-metrics topic, and the topic's documents filed in daily indices.
+
+    Returns, per index, its documents, those without samples, and the samples in all of them. The first stream writes
+    the topic's folder, the second reads it. The file sink's log tells which files are complete, and each stream has its
+    own checkpoint, so each message is sent and filed once, wherever a run was cut off.
+    """
+    out = job_dir(spark, base, "scrapes_to_index")
+    pages = exposition.page_snapshots(_stream(spark, base, "metric_scrapes").select("scrape_id", "ts", "body"))
+    messages = pages.select(
+        F.lit(SNAPSHOT_TOPIC).alias("topic"), F.lit(0).alias("partition"), F.col("scrape_id").alias("offset"),
+        F.col("ts").alias("timestamp"), F.col("snapshot").alias("value"),
+    )
+    _run(start_parquet_append(messages, f"{out}/topic", f"{out}/checkpoints/send"))
+    sent = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{out}/topic")
+    filed = telemetry.index_rows(telemetry.json_topic_scan(sent))
+    _run(start_parquet_append(filed, f"{out}/indices", f"{out}/checkpoints/file", partition_by=["index_name"]))
+    metrics = F.map_values(F.from_json("doc", "map<string,array<string>>"))
+    samples = F.aggregate(metrics, F.lit(0).cast("long"), lambda n, own: n + F.size(own))
+    indices = spark.read.schema(INDEX_SCHEMA).parquet(f"{out}/indices")
+    return indices.groupBy("index_name").agg(
+        F.count(F.lit(1)).alias("documents"), F.count_if(F.col("doc") == "{}").alias("empty_documents"), F.sum(samples).alias("samples")
+    )
