@@ -41,7 +41,7 @@ def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     return table_stream(spark, base, name, _schema_of(spark, base, name))
 
 
-def _rules(spark: SparkSession, base: str) -> list[dict]:
+def _rules(spark: SparkSession, base: str) -> DataFrame:
     return statsd.load_rules(read_table(spark, base, "statsd_rules"))
 
 
