@@ -24,14 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType, **options) -> DataFrame:
-    """Stream a table of a tables folder: ``<base>/<name>.parquet`` as a folder of files
-    (always so on remote file systems), or, when it is a single local file, the folder
-    filtered to that file name."""
+    """Stream a table of a tables folder: ``<base>/<name>.parquet``, a folder of files or a single file."""
     path = f"{base.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema)
     for k, v in options.items():
         reader = reader.option(k, v)
-    if "://" in base or os.path.isdir(path):
+    if "://" in base:  # as a pattern, the path may name a folder or a file
+        return reader.parquet(f"{base.rstrip('/')}/{name}[.]parquet")
+    if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
