@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.context import job_dir, read_table, spread
 from shoplake.operators import exposition, statsd, telemetry
@@ -158,11 +159,16 @@ INDEX_SCHEMA = T.StructType(
 )
 
 
+def start_index_stream(spark: SparkSession, base: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start to file the three telemetry topics below `out`, partitioned by daily index name."""
+    rows = telemetry.index_rows(telemetry.json_topic_scan(_stream(spark, base, "telemetry_messages")))
+    return start_parquet_append(rows, f"{out}/indices", f"{out}/checkpoint", trigger=trigger, partition_by=["index_name"])
+
+
 def telemetry_index_stream(spark: SparkSession, base: str) -> DataFrame:
     """The three telemetry topics in one query, written partitioned by daily index name."""
     out = job_dir(spark, base, "telemetry_index_stream")
-    rows = telemetry.index_rows(telemetry.json_topic_scan(_stream(spark, base, "telemetry_messages")))
-    _run(start_parquet_append(rows, f"{out}/indices", f"{out}/checkpoint", partition_by=["index_name"]))
+    _run(start_index_stream(spark, base, out))
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{out}/indices").select(*telemetry.INDEX_COLUMNS)
 
 
