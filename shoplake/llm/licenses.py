@@ -24,8 +24,11 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 PHRASE = f"(?i)(?<![^{APART[1:]})(?:{'|'.join(x.replace(' ', APART + '++') for x in PHRASES)})(?![^{APART[1:]})"
 
-#: Where texts are cut: at empty lines and after sentences. A single line break may lie within a notice.
-SENTENCE = r"\n\s*\n|(?<=[.;!?])\s"
+#: Marks of comments around a line, which would part the words of a notice in source code.
+MARKS = r"(?m)^[ \t]*+(?:/\*++|\*++/?|//++|#++|;++|%++|--++|<!--|(?:dnl|rem|REM)\b)|(?<![ \t])[ \t]*+(?:\*++/?|-->|##++)[ \t]*+$"
+#: Where texts are cut: at empty lines and after sentences. A single line break may lie within a notice, and so may
+#: the stops of "v. 2.0" and of "published by the Free Software Foundation; either version 2".
+SENTENCE = r"\n\s*\n|(?<=[.;!?])(?<!\b[vV]\.|\b[vV]er\.|[fF]oundation;)\s"
 
 #: Licenses with versions: label, keyword, how notices write the name, identifier, versions.
 VERSIONED = [
@@ -100,6 +103,45 @@ PLAIN = [
     ("mit", "free of charge", r"permission is hereby granted, free of charge, to any person obtaining a copy", 0.9),
     ("isc", "with or without fee", r"permission to use, copy, modify,? and/?(?:or)? distribute this software for any purpose with or without fee", 0.9),
     ("bsd", "source and binary", r"redistribution and use in source and binary forms", 0.8),
+    ("bsd-3-clause", "endorse or promote", r"\bnames? of .{1,200}?\bmay(?: not)? be used to endorse or promote products derived from this software", 0.9),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software", 1.0),
+    ("zlib", "altered source versions", r"altered source versions must be plainly marked as such", 1.0),
+    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain", 1.0),
+    ("boost", "bsl-1", r"\bbsl-1\.0", 1.0),
+    ("wtfpl", "what the fuck", r"do what the fuck you want to public licen[cs]e", 1.0),
+    ("beerware", "buy me a beer", r"you can buy me a beer in return", 1.0),
+    ("cc0", "waived all copyright", r"waived all copyright and related or neighbou?ring rights", 1.0),
+    ("json", "not evil", r"shall be used for good, not evil", 1.0),
+    ("mit", "spdx", r"spdx-license-identifier: (?:\(?[\w.-]+ (?:or|and) )?mit\b(?!-)", 1.0),
+    ("isc", "spdx", r"spdx-license-identifier: isc\b", 1.0),
+    ("zlib", "spdx", r"spdx-license-identifier: zlib\b", 1.0),
+    ("postgresql", "spdx", r"spdx-license-identifier: postgresql\b", 1.0),
+    ("apache", "asf", r"licensed to the apache software foundation \(asf\)", 0.9),
+    ("blue-oak", "blue oak", r"\bblue oak model licen[cs]e", 1.0),
+    ("upl", "universal permissive", r"\buniversal permissive licen[cs]e", 1.0),
+    ("mulan", "mulan", r"\bmulan (?:permissive software|public|ps|pub) ?licen[cs]e", 1.0),
+    ("edl", "eclipse distribution", r"\beclipse distribution licen[cs]e", 1.0),
+    ("curl", "curl", r"\bcurl licen[cs]e", 1.0),
+    ("libpng", "png reference", r"\bpng reference library licen[cs]e", 1.0),
+    ("imagemagick", "imagemagick", r"\bimagemagick licen[cs]e", 1.0),
+    ("freetype", "freetype", r"\bfreetype(?: project)? licen[cs]e", 1.0),
+    ("icu", "icu", r"\bicu licen[cs]e", 1.0),
+    ("vim", "vim", r"\bvim licen[cs]e", 1.0),
+    ("sleepycat", "sleepycat", r"\bsleepycat licen[cs]e", 1.0),
+    ("tcl", "tcl", r"\btcl(?:/tk)? licen[cs]e", 1.0),
+    ("hippocratic", "hippocratic", r"\bhippocratic licen[cs]e", 1.0),
+    ("polyform", "polyform", r"\bpolyform (?:noncommercial|small business|shield|strict|internal use|perimeter|free trial) licen[cs]e", 1.0),
+    ("openrail", "rail", r"\b(?:creativeml )?(?:open ?rail(?:-?m|\+\+)?|responsible ai) licen[cs]e", 1.0),
+    ("free-art", "free art", r"\bfree art licen[cs]e", 1.0),
+    ("ubuntu-font", "ubuntu font", r"\bubuntu font licen[cs]e", 1.0),
+    ("bitstream-vera", "bitstream vera", r"\bbitstream vera fonts? (?:copyright|licen[cs]e)", 0.9),
+    ("odc-by", "data commons", r"\bopen data commons attribution licen[cs]e", 1.0),
+    ("pddl", "dedication", r"\bpublic domain dedication and licen[cs]e", 1.0),
+    ("cdla-permissive", "data license agreement", r"\bcommunity data license agreement[ -]{1,3}permissive", 1.0),
+    ("cdla-sharing", "data license agreement", r"\bcommunity data license agreement[ -]{1,3}sharing", 1.0),
+    ("crown-copyright", "crown copyright", r"\bcrown copyright\b", 0.6),
+    ("proprietary", "trade secret", r"\b(?:contains|constitutes?) .{0,60}?trade secrets?\b", 0.5),
+    ("proprietary", "end user", r"\bend[ -]user licen[cs]e agreement", 0.6),
     ("copyleft", "copyleft", r"\bcopyleft\b", 0.4),
     ("proprietary", "all rights reserved", r"\ball rights reserved\b", 0.5),
     ("proprietary", "prior written", r"without (?:the )?(?:express(?:ed)? )?prior written (?:permission|consent)", 0.5),
@@ -115,11 +157,14 @@ def rules() -> list[dict]:
     for label, keyword, name, identifier, versions in VERSIONED:
         for version in versions.split():
             number = version.removesuffix(".0") + "(?:[.]0)?" if version.endswith(".0") else version.replace(".", "[.]")
-            out.append((f"{label}-{version}", keyword, rf"\b{name}[,()\s]{{0,3}}(?:\(?\w{{2,8}}\)?[,\s]{{1,2}})?(?:version|v)?[.\s]{{0,2}}{number}(?![.]?\d)", 1.0))
+            after = rf"[,()\s]{{0,3}}(?:\(?\w{{2,8}}\)?[,\s]{{1,2}})?(?:version|ver|v)?[.\s]{{0,2}}{number}"
+            published = rf",? as published by the free software foundation[;,:]? (?:either )?version {number}"
+            out.append((f"{label}-{version}", keyword, rf"\b(?:version {number} of the {name}|{name}(?:{after}|{published}))(?![.]?\d)", 1.0))
             out.append((f"{label}-{version}", identifier, rf"\b{identifier}[- ]?v?{number}(?:-only|-or-later|\+)?(?![.]?\d)", 1.0))
     for (code, words), version in itertools.product(COMMONS.items(), ("1.0", "2.0", "2.5", "3.0", "4.0")):
         number = version.replace(".", "[.]")
         out.append((f"cc-{code}-{version}", "cc", rf"\bcc[ -]{code.replace('-', '[ -]')}[ -]{number}", 1.0))
+        out.append((f"cc-{code}-{version}", "creativecommons", rf"\bcreativecommons\.org/licenses/{code}/{number}", 1.0))
         out.append((f"cc-{code}-{version}", "attribution", rf"\b(?:creative commons )?{words}[ ,(]{{1,2}}(?:version )?{number}", 1.0))
     out += PLAIN
     out += [(f"cc-{code}", "cc", rf"\bcc[ -]{code.replace('-', '[ -]')}\b", 0.8) for code in COMMONS]
@@ -131,8 +176,9 @@ def rules() -> list[dict]:
 def _hint() -> str:
     """What every match of a rule or phrase has: the word license, an identifier with a number, or the rule's own keyword."""
     identifiers = "|".join(identifier for _, _, _, identifier, _ in VERSIONED)
+    between = r"[\s#*/;%-]+"  # marks of comments may stand there as well
     own = [(r"\b" if pattern.startswith(rf"\b{keyword}") else "") + keyword for _, keyword, pattern, _ in PLAIN if not pattern.endswith("licen[cs]e")]
-    return "(?i)" + "|".join(dict.fromkeys(["licen[cs]e", rf"\b(?:{identifiers})[-\s]?v?\d", "cc" + APART, "attribution", *(x.replace(" ", r"\s+") for x in own)]))
+    return "(?i)" + "|".join(dict.fromkeys(["licen[cs]e", rf"\b(?:{identifiers})[-\s]?v?\d", "cc" + APART, "attribution", *(x.replace(" ", between) for x in own)]))
 
 
 HINT = _hint()
@@ -182,7 +228,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     empty = F.array().cast("array<string>")
     rows = rows.select("doc_id", words("text").cast("long").alias("n_words"), "text", "hint", F.when(F.col("hint"), F.regexp_extract_all("text", F.lit(PHRASE), F.lit(0))).otherwise(empty).alias("phrases"))
     pieces = F.when(F.size("phrases") > 0, F.split("text", PHRASE, -1))
-    sentences = F.when(F.col("hint"), F.transform(F.filter(F.split("text", SENTENCE, -1), lambda x: x.rlike(HINT)), lambda x: F.regexp_replace(x, r"\s+", " "))).otherwise(empty)
+    sentences = F.when(F.col("hint"), F.transform(F.filter(F.split(F.regexp_replace("text", MARKS, ""), SENTENCE, -1), lambda x: x.rlike(HINT)), lambda x: F.regexp_replace(x, r"\s+", " "))).otherwise(empty)
     rows = rows.select("doc_id", "n_words", "phrases", pieces.alias("pieces"), F.array_distinct(sentences).alias("sentences"))
     found = F.flatten(F.transform("sentences", lambda x: _undisputed(_detections(x))))
     plain = F.transform("phrases", lambda x: F.regexp_replace(F.lower(x), APART + "+", " "))

@@ -1,6 +1,7 @@
 """Benchmark passages, quality counts, license notices and toxicity, against plain versions and held-out labels."""
 
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -141,6 +142,37 @@ def test_wrapped_license_notices(spark):
     assert found_labels(spark, list(cases)) == cases
 
 
+def test_headers_of_source_files(spark):
+    # The sentences with which source files usually name their license, and the label that each must get.
+    published = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    headers = {
+        "This program is free software; " + published.format("General", ";", "2"): "gpl-2.0",
+        "This program is free software: " + published.format("General", ",", "3"): "gpl-3.0",
+        "This library is free software; " + published.format("Lesser General", ";", "2.1"): "lgpl-2.1",
+        "This program is free software: " + published.format("Affero General", ",", "3"): "agpl-3.0",
+        "This file is distributed under the terms of version 2 of the GNU General Public License.": "gpl-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.': "apache-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one elsewhere.": "mpl-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is available elsewhere.": "epl-2.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": "isc",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific permission.": "bsd-3-clause",
+        "Distributed under the Boost Software License, Version 1.0.": "boost",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0",
+        "See https://creativecommons.org/licenses/by-nc/4.0/ for the terms.": "cc-by-nc-4.0",
+    }
+    cases = {}
+    for text, label in headers.items():
+        for width in (30, 72):
+            lines = textwrap.wrap(text, width, break_long_words=False, break_on_hyphens=False)
+            cases["\n".join(lines)] = cases["\r\n".join(f"# {x}" for x in lines)] = label
+            cases["/*\n * " + "\n * ".join(lines) + "\n */"] = cases["\n".join(f"    // {x}" for x in lines)] = label
+            cases["/*" + "*" * width + "\n" + "\n".join(f" * {x:{width}} *" for x in lines) + "\n*****/"] = label
+    found = found_labels(spark, list(cases))
+    assert {text: found[text] for text, label in cases.items() if label not in found[text]} == {}
+
+
 def test_later_matches_of_a_license_rule(spark):
     # Made-up sentences in which a rule first matches within a longer notice, and later on its own.
     cases = {
