@@ -1,9 +1,10 @@
 """Quality rules: counts over a text's words, and documents that stand out from others of their kind.
 
 Fixed limits catch texts that are too short or repeat themselves. The rest is relative: for each
-language and source the mean and covariance of some statistics are estimated from the half of the
-documents that lie closest together (minimum covariance determinant), so that junk doesn't widen the
-norm that it is held against, and documents far from the mean are rejected.
+language and source the mean and covariance of some statistics are estimated from the three quarters of
+the documents that lie closest together (minimum covariance determinant), so that junk doesn't widen the
+norm that it is held against, and documents far from the mean are rejected. The fewer documents a source
+has, the more its norm is mixed with that of its language.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ STATISTICS = {
 }
 NAMES = list(STATISTICS)
 FLOOR = np.diag([spread**2 for _, spread in STATISTICS.values()])
-LEAST_GROUP = 200  # documents of a source; smaller sources of a language are taken together
+EVEN_GROUP = 200  # documents with which a source's own estimate weighs as much as its language's
 BROADCAST_GROUPS = 50_000  # so many groups' norms are sent to all tasks, 400 bytes each; more are joined by a shuffle
 SHARE = 0.75  # of a group's documents that mean and covariance are taken from
 TURNS = 4
@@ -112,8 +113,16 @@ def _distance(centre: str, factor: str) -> Column:
     return sum((x * x for x in turned), F.lit(0.0))
 
 
+ESTIMATE = "grouped string, start int, n long, centre array<double>, covariance array<double>, factor array<double>, size double"
+
+
+def _factor(covariance: np.ndarray) -> np.ndarray:
+    # the nearest three quarters vary less than all do: about half as much for six normal statistics
+    return np.linalg.inv(np.linalg.cholesky(2 * covariance + FLOOR))
+
+
 def _estimate(bins: pd.DataFrame) -> pd.DataFrame:
-    """Mean and covariance of a group from the sums of its nearest bins; at most BINS rows come in."""
+    """An ESTIMATE row of a group from the sums of its nearest bins; at most BINS rows come in. `size` grows with the determinant."""
     bins = bins.sort_values("bin")
     inner = bins[bins.n.cumsum().shift(fill_value=0) < SHARE * bins.n.sum()]
     n = inner.n.sum()
@@ -122,9 +131,24 @@ def _estimate(bins: pd.DataFrame) -> pd.DataFrame:
     for a in range(len(NAMES)):
         for b in range(a + 1):
             covariance[a, b] = covariance[b, a] = inner[f"s{b}_{a}"].sum() / n - mean[a] * mean[b]
-    # the nearest three quarters vary less than all do: about half as much for six normal statistics
-    factor = np.linalg.inv(np.linalg.cholesky(2 * covariance + FLOOR))
-    return pd.DataFrame({"peers": bins.peers.iloc[:1].tolist(), "centre": [mean.tolist()], "factor": [factor.ravel().tolist()]})
+    factor = _factor(covariance)
+    same = {x: bins[x].iloc[:1].tolist() for x in ("grouped", "start")}
+    return pd.DataFrame(same | {
+        "n": [bins.n.sum()], "centre": [mean.tolist()], "covariance": [covariance.ravel().tolist()], "factor": [factor.ravel().tolist()], "size": [-np.log(np.diag(factor)).sum()],
+    })
+
+
+def _mixed(batches):
+    """Norms of sources, each mixed with its language's by the number of its documents."""
+    for batch in batches:
+        factors, centres = [], []
+        for x in batch.itertuples():
+            own = x.n / (x.n + EVEN_GROUP)
+            apart = np.asarray(x.centre) - x.wide_centre
+            covariance = own * np.asarray(x.covariance) + (1 - own) * np.asarray(x.wide_covariance) + own * (1 - own) * np.outer(apart, apart).ravel()
+            centres.append((x.wide_centre + own * apart).tolist())
+            factors.append(_factor(covariance.reshape(len(NAMES), -1)).ravel().tolist())
+        yield pd.DataFrame({"kind": batch.kind, "centre": centres, "factor": factors})
 
 
 def _to_all(groups: DataFrame) -> DataFrame:
@@ -132,30 +156,50 @@ def _to_all(groups: DataFrame) -> DataFrame:
     return F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups
 
 
-def outliers(counts: DataFrame) -> DataFrame:
-    """The rows of `text_counts` with `distance`, the squared distance from the norm of their language and source.
+def _starts(rows: DataFrame) -> DataFrame:
+    """For each group three centres and spreads to start from: medians with the least spreads, medians with quartiles, and plain means."""
+    least = np.sqrt(np.diag(FLOOR))
+    middle = F.array(*(F.percentile_approx(x, 0.5, 1000) for x in NAMES))
+    quartiles = [F.percentile_approx(x, [0.25, 0.75], 1000) for x in NAMES]
+    spreads = [
+        [F.lit(float(x)) for x in least],
+        [F.greatest((q[1] - q[0]) / 1.35, F.lit(float(x))) for q, x in zip(quartiles, least, strict=True)],
+        [F.greatest(F.stddev_pop(name), F.lit(float(x))) for name, x in zip(NAMES, least, strict=True)],
+    ]
+    centres = [middle, middle, F.array(*map(F.avg, NAMES))]
+    diagonal = lambda own: F.array(*(1 / own[k] if k == j else F.lit(0.0) for k in range(len(own)) for j in range(len(own))))
+    starts = [F.struct(F.lit(k).alias("start"), centre.alias("centre"), diagonal(own).alias("factor")) for k, (centre, own) in enumerate(zip(centres, spreads, strict=True))]
+    return rows.groupBy("grouped").agg(F.array(*starts).alias("starts")).select("grouped", F.inline("starts"))
 
-    A null language or source counts as an empty one. Rows that fail the fixed limits don't shape the norm.
-    """
-    kind = F.concat_ws("\0", F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit("")))
-    rows = stored(counts.withColumns({name: F.expr(f"double({rule})") for name, (rule, _) in STATISTICS.items()} | {"kind": kind}), "statistics")
-    large = _to_all(stored(rows.groupBy("kind").count().filter(F.col("count") >= LEAST_GROUP), "sources"))
-    peers = F.when(F.col("count").isNotNull(), F.col("kind")).otherwise(F.coalesce("lang", F.lit("")))
-    rows = stored(rows.join(large, "kind", "left").withColumn("peers", peers).drop("kind", "count"), "statistics")
+
+def norms(rows: DataFrame) -> DataFrame:
+    """The robust norm of each language and source (`kind`): centre, and the inverse root of the covariance."""
     p = range(len(NAMES))
     sums = [F.count("*").alias("n"), *(F.sum(NAMES[k]).alias(f"s{k}") for k in p), *(F.sum(F.col(NAMES[a]) * F.col(NAMES[b])).alias(f"s{a}_{b}") for b in p for a in range(b + 1))]
-    middle = F.array(*(F.percentile_approx(x, 0.5, 1000) for x in NAMES))
-    start = F.array(*(F.lit(float(x)) for x in np.diag(1 / np.sqrt(np.diag(FLOOR))).ravel()))
-    norm = stored(rows.filter(~base_failed()).groupBy("peers").agg(middle.alias("centre")).withColumn("factor", start), "norms")
+    # a language's name has no \0, which every kind has, so both can be groups side by side
+    rows = rows.select(F.explode(F.array("kind", F.substring_index("kind", "\0", 1))).alias("grouped"), *NAMES)
+    norm = stored(_starts(rows), "norms")
+    for _ in range(TURNS):
+        near = rows.join(_to_all(norm), "grouped").withColumn("distance", _distance("centre", "factor"))
+        binned = near.withColumn("bin", F.least(F.greatest(F.floor(8 * F.log2(F.col("distance") + 0.01)) + 20, F.lit(0)), F.lit(BINS - 1)))
+        norm = stored(binned.groupBy("grouped", "start", "bin").agg(*sums).groupBy("grouped", "start").applyInPandas(_estimate, ESTIMATE), "norms")
+    best = norm.groupBy("grouped").agg(F.min_by(F.struct("n", "centre", "covariance"), F.struct("size", "start")).alias("x")).select("grouped", "x.*")
+    wide = best.select(F.col("grouped").alias("lang"), F.col("centre").alias("wide_centre"), F.col("covariance").alias("wide_covariance"))
+    sources = best.where(F.contains("grouped", F.lit("\0"))).withColumnRenamed("grouped", "kind").withColumn("lang", F.substring_index("kind", "\0", 1))
+    return stored(sources.join(wide, "lang").mapInPandas(_mixed, "kind string, centre array<double>, factor array<double>"), "norms")
 
-    def measured(norm: DataFrame) -> DataFrame:
-        return rows.join(_to_all(norm), "peers", "left").withColumn("distance", _distance("centre", "factor")).drop("centre", "factor")
 
-    for _ in range(TURNS):
-        binned = measured(norm).filter(~base_failed()).withColumn("bin", F.least(F.greatest(F.floor(8 * F.log2(F.col("distance") + 0.01)) + 20, F.lit(0)), F.lit(BINS - 1)))
-        binned = binned.groupBy("peers", "bin").agg(*sums)
-        norm = stored(binned.groupBy("peers").applyInPandas(_estimate, "peers string, centre array<double>, factor array<double>"), "norms")
-    return measured(norm)
+def outliers(counts: DataFrame) -> DataFrame:
+    """The rows of `text_counts` with `distance`, the squared distance from the norm of their language and source.
+
+    A null language or source counts as an empty one. Rows that fail the fixed limits don't shape the norm; where a language
+    and source has no others, there is no norm and the distance is null.
+    """
+    plain = lambda x: F.translate(F.coalesce(x, F.lit("")), "\0", " ")
+    kind = F.concat_ws("\0", plain("lang"), plain("source"))
+    rows = stored(counts.withColumns({name: F.expr(f"double({rule})") for name, (rule, _) in STATISTICS.items()} | {"kind": kind}), "statistics")
+    norm = norms(rows.filter(~base_failed()))
+    return rows.join(_to_all(norm), "kind", "left").withColumn("distance", _distance("centre", "factor")).drop("centre", "factor", "kind")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -112,32 +112,50 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines.decode("utf-8", "replace").split("\r\n")[1:])}
 
 
+def _sha1(stated: str) -> str | None:
+    """A digest header's SHA-1 in lower-case hex; archives write it in base 32 or in hex. Null for anything else."""
+    kind, _, value = stated.rpartition(":")
+    if kind.lower() not in ("", "sha1", "sha-1"):
+        return None
+    if re.fullmatch("[0-9a-fA-F]{40}", value):
+        return value.lower()
+    return base64.b32decode(value.upper()).hex() if re.fullmatch("[a-zA-Z2-7]{32}", value) else None
+
+
 def parse(raw: bytes) -> tuple:
-    """A row of `RECORD`; `problem` says what is wrong with a record's headers, lengths or digest, else it is null."""
+    """A row of `RECORD`; `problem` says what is wrong with a record's headers, lengths or digest, else it is null.
+
+    Records of other writers may lack a payload digest, which is then taken from a response's payload, or the length of
+    that payload; and they may have ids that name no page, which are null here. Only responses have an html.
+    """
     head, parted, rest = raw.partition(b"\r\n\r\n")
     fields = _fields(head)
-    missing = [x for x in ("warc-type", "warc-record-id", "warc-date", "content-length", "warc-payload-digest") if x not in fields]
+    missing = [x for x in ("warc-type", "warc-record-id", "warc-date", "content-length") if x not in fields]
     length, kind = fields.get("content-length", ""), fields.get("warc-type")
     if not parted or not re.match(rb"WARC/1\.[01]\r\n", head):
         return (None,) * 7 + ("no WARC header",)
-    if missing or not length.isdecimal():
+    if missing or not re.fullmatch("[0-9]+", length):
         return (None,) * 7 + (f"header lacks {', '.join(missing) or 'a content length'}",)
     block, end = rest[: int(length)], rest[int(length) :]
     http, _, payload = block.partition(b"\r\n\r\n")
-    full = _fields(http).get("content-length", "")
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    number = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
+    full = _fields(http).get("content-length") if kind in ("response", "revisit") else None
+    number = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?[0-9]+)>", fields.get(name, ""))) else None
+    size = int(full) if full and re.fullmatch("[0-9]+", full) else len(payload) if kind == "response" and full is None else None
+    own = hashlib.sha1(payload).hexdigest() if kind == "response" else None
+    digest = _sha1(fields["warc-payload-digest"]) if "warc-payload-digest" in fields else own
     problem = None
     if len(block) != int(length) or end != b"\r\n\r\n":
         problem = f"{len(rest) - 4} bytes, not {length}, before the end"
-    elif not full.isdecimal() or kind == "response" and len(payload) != int(full):
-        problem = f"payload has {len(payload)} bytes, not {full or 'a stated number'}"
-    elif kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+    elif full is not None and size is None or own and len(payload) != size:
+        problem = f"payload has {len(payload)} bytes, not {full}"
+    elif digest is None and "warc-payload-digest" in fields:
+        problem = "payload digest is no SHA-1"
+    elif own and digest != own:
         problem = "payload doesn't match its digest"
-    elif kind == "revisit" and number("warc-refers-to") is None:
+    elif kind == "revisit" and not {"warc-refers-to", "warc-refers-to-target-uri", "warc-payload-digest"} & fields.keys():
         problem = "revisit names no other record"
     html = payload.decode("utf-8", "replace") if kind == "response" else None
-    return number("warc-record-id"), fields.get("warc-target-uri"), int(full) if full.isdecimal() else None, base64.b32decode(digest).hex(), kind, number("warc-refers-to"), html, problem
+    return number("warc-record-id"), fields.get("warc-target-uri"), size, digest, kind, number("warc-refers-to"), html, problem
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES) -> list[str]:

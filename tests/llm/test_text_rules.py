@@ -84,6 +84,32 @@ def test_outliers_are_junk(spark, data_dir, no_documents):
     assert quality.outliers(quality.text_counts(no_documents)).count() == 0
 
 
+def _statistics(spark, groups, seed=1):
+    """Made-up rows of normal statistics: for each kind a number of documents and their centre."""
+    draw = np.random.default_rng(seed)
+    rows = [(kind, *(float(x) for x in draw.normal(centre, 1.0, len(quality.NAMES)))) for kind, count, centre in groups for _ in range(count)]
+    return spark.createDataFrame(rows, "kind string, " + ", ".join(f"{x} double" for x in quality.NAMES))
+
+
+def test_norms_aside_from_junk(spark):
+    # A fifth of the documents lie together, far from the rest; they must not draw the norm towards them.
+    norm = quality.norms(_statistics(spark, [("en\0web", 4000, 0.0), ("en\0web", 1000, 8.0)])).collect()
+    assert len(norm) == 1 and np.abs(norm[0].centre).max() < 0.2
+    factor = np.reshape(norm[0].factor, (len(quality.NAMES), -1))
+    assert ((factor @ (np.full(len(quality.NAMES), 8.0) - norm[0].centre)) ** 2).sum() > quality.CUTOFF
+    assert ((factor @ np.full(len(quality.NAMES), 2.0)) ** 2).sum() < quality.CUTOFF
+
+
+def test_norms_of_growing_sources(spark):
+    # One more document changes little at any size; a small source leans on its language.
+    sizes = [1, 20, 199, 200, 201, 2000]
+    groups = [("en\0large", 20_000, 0.0), *((f"en\0{n}", n, 3.0) for n in sizes)]
+    centre = {r.kind.split("\0")[1]: np.mean(r.centre) for r in quality.norms(_statistics(spark, groups)).collect()}
+    assert set(centre) == {"large", *map(str, sizes)}
+    assert centre["1"] < 0.3 < centre["199"] < centre["2000"] and abs(centre["2000"] - 3) < 0.5
+    assert max(abs(centre["199"] - centre["200"]), abs(centre["200"] - centre["201"])) < 0.15
+
+
 def test_license_notices(spark):
     # Made-up notices: text, n_base, first_word, last_word, base_labels, labels.
     cases = [

@@ -1,5 +1,6 @@
 """Archives: exact round trips, shared payloads and damaged records."""
 
+import base64
 import hashlib
 import io
 
@@ -46,3 +47,25 @@ def test_damage_is_noticed():
         list(web_archives.read_archive(io.BytesIO(raw[:-5])))
     without_dictionary = zstandard.compress(good) + zstandard.compress(good)
     assert list(web_archives.read_archive(io.BytesIO(without_dictionary))) == [good] * 2
+
+
+def test_records_of_other_writers():
+    # Made-up records as other programs write them.
+    def made(kind, block, **fields):
+        headers = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:0>", "WARC-Date": "2024-01-01T00:00:00Z", "Content-Length": len(block)}
+        headers |= {k.replace("_", "-"): v for k, v in fields.items()}
+        return "WARC/1.0\r\n".encode() + "".join(f"{k}: {v}\r\n" for k, v in headers.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+    page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>text"
+    sha1 = hashlib.sha1(b"<p>text").hexdigest()
+    base32 = base64.b32encode(bytes.fromhex(sha1)).decode()
+    whole = (None, None, 7, sha1, "response", None, "<p>text", None)
+    assert web_archives.parse(made("response", page)) == whole
+    for stated in (f"sha1:{sha1}", f"sha1:{sha1.upper()}", f"sha1:{base32}", f"SHA1:{base32.lower()}", sha1):
+        assert web_archives.parse(made("response", page, WARC_Payload_Digest=stated)) == whole
+    for odd in ("sha1:", "sha1:xyz", "sha1:" + "1" * 32, "sha256:" + "0" * 64, "sha1:" + "0" * 40, "é"):
+        assert web_archives.parse(made("response", page, WARC_Payload_Digest=odd))[-1]
+    assert web_archives.parse(made("warcinfo", b"software: x"))[2:] == (None, None, "warcinfo", None, None, None)
+    assert web_archives.parse(made("request", b"GET / HTTP/1.1\r\n\r\n"))[-1] is None
+    assert web_archives.parse(made("revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n", WARC_Payload_Digest=f"sha1:{base32}"))[2:] == (None, sha1, "revisit", None, None, None)
+    assert web_archives.parse(made("revisit", b""))[-1]
