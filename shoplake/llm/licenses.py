@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,12 +174,19 @@ def rules() -> list[dict]:
     return [{"rank": k, "label": label, "keyword": keyword, "pattern": "(?i)" + pattern, "certainty": certainty} for k, (label, keyword, pattern, certainty) in enumerate(out)]
 
 
+def _by_first_letter(words: Iterable[str]) -> str:
+    """A pattern for any of the words that tries only those with the right first letter, which is much faster."""
+    ordered = itertools.groupby(sorted(set(words)), lambda x: x[0])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(x[1:] for x in group)})" for first, group in ordered) + ")"
+
+
 def _hint() -> str:
     """What every match of a rule or phrase has: the word license, an identifier with a number, or the rule's own keyword."""
-    identifiers = "|".join(identifier for _, _, _, identifier, _ in VERSIONED)
     between = r"[\s#*/;%-]+"  # marks of comments may stand there as well
-    own = [(r"\b" if pattern.startswith(rf"\b{keyword}") else "") + keyword for _, keyword, pattern, _ in PLAIN if not pattern.endswith("licen[cs]e")]
-    return "(?i)" + "|".join(dict.fromkeys(["licen[cs]e", rf"\b(?:{identifiers})[-\s]?v?\d", "cc" + APART, "attribution", *(x.replace(" ", between) for x in own)]))
+    own = [(pattern.startswith(rf"\b{keyword}"), keyword.replace(" ", between)) for _, keyword, pattern, _ in PLAIN if not pattern.endswith("licen[cs]e")]
+    identifiers = _by_first_letter(identifier for _, _, _, identifier, _ in VERSIONED) + r"[-\s]?v?\d"
+    anywhere = _by_first_letter(["licen[cs]e", "cc" + APART, "attribution", *(x for at_start, x in own if not at_start)])
+    return rf"(?i){anywhere}|\b(?:{identifiers}|{_by_first_letter(x for at_start, x in own if at_start)})"
 
 
 HINT = _hint()
