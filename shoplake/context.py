@@ -67,6 +67,15 @@ def job_dir(spark: SparkSession, source: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "jobs", source_tag(source), *parts])
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write rows that a job reads several times to a new folder, and read them from there.
+
+    Costly columns are then computed once, and a lost executor costs only the tasks it had.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores before CPU-heavy per-row work.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.context import read_table, spread
+from shoplake.context import job_dir, read_table, spread, stored
 from shoplake.operators import exposition, statsd, telemetry
 
 DEFAULT_EXPECTED_HOST = "af-node-01"
@@ -29,7 +31,15 @@ def gauge_latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def timer_summary(spark: SparkSession, base: str) -> DataFrame:
-    return statsd.timer_summary(_mapped(spark, base))
+    mapped = _mapped(spark, base).where(F.col("metric_type") == "observer").select("metric_type", "name", "labels", "value")
+    return statsd.timer_summary(stored(mapped, job_dir(spark, base, "timer_summary", uuid.uuid4().hex)))
+
+
+def slow_task_runs(spark: SparkSession, base: str, days: int = 7, quantile: float = 0.99) -> DataFrame:
+    """Task runs that took longer than nearly all runs of the same task in the week before."""
+    rules = statsd.load_rules(read_table(spark, base, "statsd_rules"))
+    runs = statsd.metric_events(spread(read_table(spark, base, "statsd_events")), rules, "observer", statsd.TASK_DURATION)
+    return statsd.slow_runs(stored(runs, job_dir(spark, base, "task_runs", uuid.uuid4().hex)), days, quantile)
 
 
 def timer_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -44,7 +54,7 @@ def scheduler_outages(spark: SparkSession, base: str) -> DataFrame:
     rules = statsd.load_rules(read_table(spark, base, "statsd_rules"))
     events = read_table(spark, base, "statsd_events")
     latest = events.agg(F.max("ts")).first()[0]
-    return statsd.heartbeat_gaps(statsd.map_events(spread(events), rules), latest)
+    return statsd.heartbeat_gaps(statsd.metric_events(events, rules, "counter", statsd.SCHEDULER_HEARTBEAT), latest)
 
 
 def unmatched_statsd_names(spark: SparkSession, base: str) -> DataFrame:
@@ -186,6 +196,23 @@ SELECT name, labels, count(*) AS count, sum(value) AS sum,
 FROM ranked GROUP BY name, labels
 """
 
+SLOW_TASK_RUNS_SQL = f"""
+WITH runs AS (
+    SELECT DISTINCT ON (event_id) event_id, ts, labels, value, CAST(epoch(date_trunc('day', ts)) / 86400 AS BIGINT) AS day
+    FROM ({STATSD_RULE_MAP_SQL})
+    WHERE metric_type = 'observer' AND name = 'af_agg_dag_task_duration' AND value IS NOT NULL
+          AND lower(CAST(value AS VARCHAR)) <> 'nan'
+),
+days AS (SELECT DISTINCT labels, day FROM runs),
+ranked AS (
+    SELECT d.labels, d.day, r.value, row_number() OVER (PARTITION BY d.labels, d.day ORDER BY r.value) AS rn,
+           count(*) OVER (PARTITION BY d.labels, d.day) AS n
+    FROM days d JOIN runs r ON r.labels = d.labels AND r.day BETWEEN d.day - 7 AND d.day - 1
+)
+SELECT event_id, ts, labels, runs.value AS duration, ranked.value AS usual_limit, n AS earlier_runs
+FROM runs JOIN ranked USING (labels, day) WHERE rn = ceil(0.99 * n) AND runs.value > ranked.value
+"""
+
 TOP_PROCESSES_SQL = """
 WITH once AS (SELECT DISTINCT host, ts, pid, process_name, cpu_pct, memory_bytes FROM process_samples),
 ranked AS (
