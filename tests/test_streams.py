@@ -1,5 +1,7 @@
 import datetime as dt
+import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.messages import encode_rows
@@ -89,6 +91,21 @@ def test_rate_limited_ingest_caps_batches_and_matches(spark, scratch_dir):
     assert after["orders_topic"] == 24
 
 
+def test_a_capped_batch_takes_records_of_every_partition(spark, scratch_dir):
+    orders = [(f"o{i}", "c", "2024-01-01", float(i)) for i in range(36)]
+    number = F.row_number().over(Window.orderBy("offset")) - 1
+    messages = envelope(spark, orders).withColumn("partition", number % 3).withColumn("offset", F.floor(number / 3))
+    messages.write.parquet(f"{scratch_dir}/topic_messages.parquet")
+    report = {r.topic: r.staged_rows for r in staging.rate_limited_ingest(spark, scratch_dir, cap=4).collect()}
+    assert report["orders_topic"] == 36
+    root = staging.job_dir(spark, scratch_dir, "rate_limited_4")
+    batches = [name for name in os.listdir(f"{root}/checkpoints/orders/commits") if name.isdigit()]
+    assert len(batches) == 3  # 12 records of each partition, 4 at a time
+    staged = staging.read_staged(spark, f"{root}/tables", "orders").withColumn("file", F.input_file_name())
+    taken = staged.groupBy("file", (F.col("total_amount") % 3).alias("partition")).count()
+    assert taken.where("count > 4").count() == 0 and taken.count() == 9
+
+
 def test_an_interrupted_spool_is_made_up_for(spark, scratch_dir):
     orders = [(f"o{i}", "c", "2024-01-01", float(i)) for i in range(9)]
     envelope(spark, orders).write.parquet(f"{scratch_dir}/topic_messages.parquet")
